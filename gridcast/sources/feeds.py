@@ -25,8 +25,18 @@ FEEDS = (
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """The whole feed ``name`` under ``feed_dir``."""
-    return spark.read.parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
+    """The whole feed ``name`` under ``feed_dir``, spread over the cluster's cores.
+
+    A large feed is many files and row groups, so its scan already has more
+    splits than the cluster has cores and is returned as it is.  A feed
+    stored as one unsplittable file would run every step before the first
+    shuffle in a single task; it is round-robin repartitioned instead.
+    """
+    df = spark.read.parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feed_seasons(
