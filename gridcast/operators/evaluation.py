@@ -108,10 +108,10 @@ def compare_models(
 def projected_vs_actual(df: DataFrame, projection: str, actual: str = "fantasy_points") -> DataFrame:
     """Actual and projected points per row, with ``axis_max``: the largest non-NULL actual.
 
-    The maximum is a global aggregate (one row) cross-joined back as a
-    broadcast scalar.
+    The bound is one global aggregate (partial per task, one value to the
+    driver) attached to every row as a literal.
     """
-    bound = df.agg(F.max(actual).alias("axis_max"))
+    bound = df.agg(F.max(actual)).first()[0]
     return df.select(
         "player_id",
         "season",
@@ -119,4 +119,5 @@ def projected_vs_actual(df: DataFrame, projection: str, actual: str = "fantasy_p
         "position",
         F.col(actual).alias("actual"),
         F.col(projection).alias("projected"),
-    ).crossJoin(F.broadcast(bound))
+        F.lit(bound).cast("double").alias("axis_max"),
+    )

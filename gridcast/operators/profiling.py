@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,16 +25,9 @@ def position_profile(df: DataFrame, group: str = "position", value: str = "fanta
     )
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max of each column's non-NULL values.
-
-    The table is unpivoted to (feature, value) so every statistic is one
-    grouped aggregation.  Exact quartiles (``percentile``) interpolate
-    linearly between neighbours and hold each feature's values in memory;
-    ``approximate=True`` uses ``percentile_approx`` with rank error
-    ``1 / accuracy``, which runs in bounded memory on any table size.
-    """
-    long = df.select(
+def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(feature, value) rows of the non-NULL values of ``columns``: one scan, no union."""
+    return df.select(
         F.explode(
             F.array(
                 *[
@@ -44,27 +37,102 @@ def describe_columns(df: DataFrame, columns: Sequence[str], approximate: bool =
             )
         ).alias("_fv")
     ).select("_fv.feature", "_fv.value").where(F.col("value").isNotNull())
-    if approximate:
-        quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    else:
-        quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+
+
+def rank_within_groups(df: DataFrame, group: str, order: str) -> DataFrame:
+    """Adds ``_rank``: the 0-based place of each row in ``order`` within its ``group``.
+
+    A global sort range-partitions the rows, so a group larger than any task
+    is split across many tasks; each task numbers its rows, and the number
+    of rows every earlier task holds for the group is added as an offset
+    (a table of one row per task and group).
+    """
+    ordered = df.orderBy(group, order).withColumn("_task", F.spark_partition_id())
+    within = Window.partitionBy("_task", group).orderBy(order)
+    numbered = ordered.withColumn("_in_task", F.row_number().over(within) - 1)
+    sizes = numbered.groupBy("_task", group).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_size").over(Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_task", group, "_offset")
+    return (
+        numbered.join(F.broadcast(offsets), ["_task", group])
+        .withColumn("_rank", F.col("_offset") + F.col("_in_task"))
+        .drop("_task", "_in_task", "_offset")
+    )
+
+
+def exact_quantiles(long: DataFrame, counts: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """Linearly interpolated quantiles per feature, from the two ranks around ``p (n - 1)``.
+
+    Only the neighbouring rows of each quantile are read after the
+    distributed ranking, so no task ever holds all values of a feature.
+    """
+    targets = counts.select(
+        "feature",
+        F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("p"),
+        "count",
+    ).withColumn("_pos", F.col("p") * (F.col("count") - 1)).withColumn(
+        "_lo", F.floor("_pos").cast("bigint")
+    ).withColumn("_hi", F.ceil("_pos").cast("bigint"))
+    ranked = rank_within_groups(long, "feature", "value")
+    wanted = targets.select("feature", F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
+    picked = ranked.join(F.broadcast(wanted), ["feature", "_rank"]).select("feature", "_rank", "value")
+    lo = picked.select("feature", F.col("_rank").alias("_lo"), F.col("value").alias("_v_lo"))
+    hi = picked.select("feature", F.col("_rank").alias("_hi"), F.col("value").alias("_v_hi"))
+    joined = targets.join(lo, ["feature", "_lo"]).join(hi, ["feature", "_hi"])
+    value = F.when(F.col("_lo") == F.col("_hi"), F.col("_v_lo")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_v_lo") + (F.col("_pos") - F.col("_lo")) * F.col("_v_hi")
+    )
+    return joined.select("feature", "p", value.alias("q"))
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of each column's non-NULL values.
+
+    The table is unpivoted to (feature, value) in one scan, and count, mean,
+    deviation, min and max are one grouped aggregation.  Exact quartiles
+    interpolate linearly between neighbouring ranks found by a distributed
+    sort (see ``exact_quantiles``); ``approximate=True`` uses
+    ``percentile_approx`` with rank error ``1 / accuracy`` instead, in one
+    pass and bounded memory.
+    """
+    long = _long_values(df, columns)
     stats = long.groupBy("feature").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quartiles.alias("_q"),
         F.max("value").alias("max"),
+        *([F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q")] if approximate else []),
     )
-    return stats.select(
+    if approximate:
+        quartiles = stats.select(
+            "feature",
+            F.col("_q")[0].cast("double").alias("q25"),
+            F.col("_q")[1].cast("double").alias("q50"),
+            F.col("_q")[2].cast("double").alias("q75"),
+        )
+        stats = stats.drop("_q")
+    else:
+        q = exact_quantiles(long, stats.select("feature", "count"), [0.25, 0.5, 0.75])
+        quartiles = q.groupBy("feature").agg(
+            F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q25"),
+            F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("q50"),
+            F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q75"),
+        )
+    return stats.join(quartiles, "feature", "left").select(
         "feature",
         F.col("count").cast("bigint"),
         "mean",
         "std",
         "min",
-        F.col("_q")[0].cast("double").alias("q25"),
-        F.col("_q")[1].cast("double").alias("q50"),
-        F.col("_q")[2].cast("double").alias("q75"),
+        "q25",
+        "q50",
+        "q75",
         "max",
     )
 

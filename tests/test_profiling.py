@@ -14,6 +14,19 @@ def test_exact_quartiles_interpolate(spark):
     assert got["y"]["count"] == 1 and got["y"]["std"] is None
 
 
+def test_exact_quartiles_of_a_feature_spread_over_many_tasks(spark):
+    import numpy as np
+
+    values = [((i * 37) % 1009) / 7.0 for i in range(5000)] + [3.0] * 700
+    df = spark.createDataFrame([(v, v * 2 if i % 3 else None) for i, v in enumerate(values)], "a double, b double").repartition(11)
+    got = {r["feature"]: r for r in profiling.describe_columns(df, ["a", "b"]).collect()}
+    b_values = [v * 2 for i, v in enumerate(values) if i % 3]
+    for name, vals in [("a", values), ("b", b_values)]:
+        want = np.percentile(np.array(vals), [25, 50, 75])
+        assert [got[name]["q25"], got[name]["q50"], got[name]["q75"]] == pytest.approx(list(want), abs=1e-9)
+        assert got[name]["count"] == len(vals)
+
+
 def test_approximate_quartiles_stay_within_the_rank_bound(spark):
     n = 20011
     df = spark.range(n).selectExpr("cast((id * 7919) % 20011 as double) as x")
