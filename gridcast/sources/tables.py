@@ -16,11 +16,16 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The folder value Spark writes for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
@@ -97,13 +102,50 @@ class Workspace:
         return read_current(self.spark, self.table_path(table), schema)
 
 
+def _partition_values(path: str) -> dict[str, str | None]:
+    """The ``name=value`` folder segments of a file path (Hive's NULL marker as None)."""
+    values: dict[str, str | None] = {}
+    for segment in path.split("/")[:-1]:
+        name, eq, value = segment.partition("=")
+        if eq:
+            value = unquote(value)
+            values[name] = None if value == NULL_PARTITION else value
+    return values
+
+
+def latest_runs(files: list[str]) -> dict[str | None, str]:
+    """Latest run id per season folder, from the data file paths of a run table."""
+    latest: dict[str | None, str] = {}
+    for path in files:
+        values = _partition_values(path)
+        if "run" not in values or "season" not in values:
+            continue
+        season, run = values["season"], values["run"]
+        if season not in latest or run > latest[season]:
+            latest[season] = run
+    return latest
+
+
 def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """Latest run per season of a season-partitioned run table (see module docstring)."""
+    """Latest run per season of a season-partitioned run table (see module docstring).
+
+    The latest run of each season is read from the folder names of the
+    files Spark lists while planning the scan (bounded by seasons x runs),
+    so finding it reads no data, and the chosen folders become literal
+    partition filters: superseded runs are pruned before any task starts.
+    """
     df = spark.read.parquet(table_path)
-    # One row per (season, run) folder: bounded by seasons x runs, so broadcasting is safe,
-    # and the join lets dynamic partition pruning skip superseded runs.
-    latest = df.groupBy("season").agg(F.max("run").alias("run"))
-    current = df.join(F.broadcast(latest), ["season", "run"]).drop("run")
+    latest = latest_runs(df.inputFiles())
+    if not latest:
+        current = df.where(F.lit(False))
+    else:
+        picks = [
+            (F.col("season").isNull() if season is None else F.col("season") == F.lit(season).cast(df.schema["season"].dataType))
+            & (F.col("run") == F.lit(run).cast(df.schema["run"].dataType))
+            for season, run in sorted(latest.items(), key=lambda kv: (kv[0] is None, str(kv[0])))
+        ]
+        current = df.where(reduce(lambda a, b: a | b, picks))
+    current = current.drop("run")
     if schema is None:
         return current
     return current.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from gridcast.sources.tables import Workspace, new_run_id
+from gridcast.sources.tables import Workspace, latest_runs, new_run_id
 
 
 def test_current_table_takes_the_latest_run_of_each_season(spark, scratch):
@@ -20,3 +20,35 @@ def test_a_restarted_run_skips_tables_it_already_completed(spark, scratch):
     kept = again.write(spark.createDataFrame([(2,)], "x int"), "done")
     assert [r["x"] for r in kept.collect()] == [1]
     assert kept.where(F.col("x") == 1).count() == 1
+
+
+def test_current_table_prunes_superseded_runs_at_the_scan(spark, scratch):
+    first = Workspace(spark, scratch.root, "20270101T000000-a")
+    first.write(spark.createDataFrame([(2023, "old"), (2024, "old")], "season bigint, v string"), "t", ("season",))
+    second = Workspace(spark, scratch.root, "20270101T000001-b")
+    second.write(spark.createDataFrame([(2024, "new"), (None, "null season")], "season bigint, v string"), "t", ("season",))
+    current = second.read_current("t")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = current._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters" in plan and "20270101T000001-b" in plan
+    assert "Exchange" not in plan
+    got = sorted((tuple(r) for r in current.select("season", "v").collect()), key=str)
+    assert got == sorted([(2023, "old"), (2024, "new"), (None, "null season")], key=str)
+
+
+def test_latest_runs_reads_escaped_and_null_partition_folders():
+    files = [
+        "s3a://b/t/run=20270101T000000-a/season=2023/part-0.parquet",
+        "s3a://b/t/run=20270101T000000-a/season=__HIVE_DEFAULT_PARTITION__/part-0.parquet",
+        "s3a://b/t/run=20270101T000002-c/season=2023/part-1.parquet",
+        "s3a://b/t/run=20270101T000001%3Ab/season=2024/part-0.parquet",
+        "s3a://b/t/_SUCCESS",
+    ]
+    assert latest_runs(files) == {
+        "2023": "20270101T000002-c",
+        None: "20270101T000000-a",
+        "2024": "20270101T000001:b",
+    }
