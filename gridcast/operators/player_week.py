@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.operators.ranking import rank_sorted
+
 PLAYER_KEY = ["player_id", "season"]
 PLAYER_ATTRIBUTES = ["name", "position", "team", "bye_week"]
 
@@ -44,32 +46,11 @@ def sort_player_week(df: DataFrame) -> DataFrame:
     """Rows with ``sort_position``: 1-based place by season, week, player_id ascending, NULLs last.
 
     The total order is computed with a global sort (range-partitioned, so it
-    scales) and numbered with a zip-free running count: per-partition sizes
-    are summed into offsets, and each row adds its place in its partition.
+    scales) and numbered from per-task offsets without a second shuffle.
     """
     ordered = df.orderBy(
         F.col("season").asc_nulls_last(), F.col("week").asc_nulls_last(), F.col("player_id").asc_nulls_last()
     )
-    return ordered.withColumn("_part", F.spark_partition_id()).transform(_number_rows)
-
-
-def _number_rows(df: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
-    within = Window.partitionBy("_part").orderBy(
-        F.col("season").asc_nulls_last(), F.col("week").asc_nulls_last(), F.col("player_id").asc_nulls_last()
-    )
-    numbered = df.withColumn("_in_part", F.row_number().over(within))
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    return (
-        numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-        .withColumn("sort_position", (F.col("_offset") + F.col("_in_part")).cast("bigint"))
-        .drop("_part", "_in_part", "_offset")
+    return rank_sorted(ordered, name="_rank").withColumn("sort_position", (F.col("_rank") + 1).cast("bigint")).drop(
+        "_rank"
     )

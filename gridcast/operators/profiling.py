@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.operators.ranking import rank_sorted
+
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-NULL value of ``column``, ordered by value."""
@@ -42,27 +44,10 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def rank_within_groups(df: DataFrame, group: str, order: str) -> DataFrame:
     """Adds ``_rank``: the 0-based place of each row in ``order`` within its ``group``.
 
-    A global sort range-partitions the rows, so a group larger than any task
-    is split across many tasks; each task numbers its rows, and the number
-    of rows every earlier task holds for the group is added as an offset
-    (a table of one row per task and group).
+    One global sort range-partitions the rows, so a group larger than any
+    task is split across many tasks (see ``ranking.rank_sorted``).
     """
-    ordered = df.orderBy(group, order).withColumn("_task", F.spark_partition_id())
-    within = Window.partitionBy("_task", group).orderBy(order)
-    numbered = ordered.withColumn("_in_task", F.row_number().over(within) - 1)
-    sizes = numbered.groupBy("_task", group).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_task", group, "_offset")
-    return (
-        numbered.join(F.broadcast(offsets), ["_task", group])
-        .withColumn("_rank", F.col("_offset") + F.col("_in_task"))
-        .drop("_task", "_in_task", "_offset")
-    )
+    return rank_sorted(df.orderBy(group, order), [group])
 
 
 def exact_quantiles(long: DataFrame, counts: DataFrame, probabilities: Sequence[float]) -> DataFrame:
