@@ -15,6 +15,8 @@ from decimal import Decimal, getcontext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.llm.positions import bucket_of, bucket_offsets, with_offsets
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Slot numbers are split at this power of two so that i * phi mod 1 stays exact in doubles.
 SPLIT = 1 << 20
@@ -95,28 +97,25 @@ def mix_sources(
     ).select(
         "*",
         F.monotonically_increasing_id().alias("row"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1024)).alias("bucket"),
+        bucket_of("doc_id", seed).alias("bucket"),
     ).checkpoint()
 
-    buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
+    offsets = bucket_offsets(sized, "source", "size").checkpoint()
     sources = (
-        target_words(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
+        target_words(
+            offsets.groupBy(F.col("o_group").alias("source")).agg(F.sum("bucket_size").alias("source_size")), weights, max_repeats
+        )
         .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
         .withColumn("wanted", F.when(F.col("source_size") > 0, F.col("target") * F.col("blocks") / F.col("source_size")).otherwise(0.0))
         .checkpoint()
     )
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select(
-        F.col("source").alias("b_source"),
-        F.col("bucket").alias("b_bucket"),
-        F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"),
-    )
     targets = sources.select(F.col("source").alias("t_source"), "source_size", "target")
-    offsets = offsets.join(targets, F.col("b_source").eqNullSafe(F.col("t_source"))).drop("t_source")
+    offsets = offsets.join(targets, F.col("o_group").eqNullSafe(F.col("t_source"))).drop("t_source")
     running = Window.partitionBy("source", "bucket").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "row")
     placed = (
-        sized.withColumn("upto", F.sum("size").over(running.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(offsets, F.col("source").eqNullSafe(F.col("b_source")) & (F.col("bucket") == F.col("b_bucket")))
+        with_offsets(
+            sized.withColumn("upto", F.sum("size").over(running.rowsBetween(Window.unboundedPreceding, 0))), offsets, "source"
+        )
         .withColumn("end", F.col("offset") + F.col("upto"))
         .select("row", "doc_id", "source", "size", "source_size", "target", (F.col("end") - F.col("size")).alias("start"), "end")
         .checkpoint()
