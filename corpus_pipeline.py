@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.llm import stages
-from gridcast.llm.jobs import new_folder
+from gridcast.llm.storage import new_folder
 
 STAGES = [
     ("exact_copies", stages.drop_exact_copies),
