@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import exact_dedup, language, mixing, packing, quality, secrets, token_store, web_archive
+from gridcast.llm import exact_dedup, language, mixing, packing, quality, secrets, shingle_join, token_store, vector_dedup, web_archive
 from gridcast.llm.storage import new_folder, table
 from gridcast.llm.tokens import default_tokenizer
 
@@ -90,3 +90,13 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.SubwordModel |
     """A quality model fitted to the labels outside the held-out fold."""
     training = labels.where((_fold(5) != 0) & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
     return quality.fit_quality(docs.select("doc_id", "text").join(training, "doc_id"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings at a cosine of 0.9."""
+    return vector_dedup.link_vectors(table(spark, folder, "embeddings"), min_cosine=0.9)
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents: three-word shingles, Jaccard similarity 0.9."""
+    return shingle_join.link_documents(table(spark, folder, "documents"), width=3, percent=90)

@@ -27,6 +27,8 @@ END_OF_TEXT = 1
 SPAN_TOKENS = 1 << 20
 # A source waits for its next turn rather than send a shorter piece of a longer document.
 PIECE_TOKENS = 256
+# Parts of a source whose places are known exactly; within one, a document's place is estimated.
+BUCKETS = 128
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
@@ -116,10 +118,10 @@ def pack(
     encoded = stored(
         docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
         .mapInArrow(encode, "doc_id long, source string, n_tokens long, ids binary")
-        .withColumn("bucket", bucket_of("doc_id", seed)),
+        .withColumn("bucket", bucket_of("doc_id", seed, BUCKETS)),
         "packing_tokens",
     )
-    offsets = bucket_offsets(encoded, "source", "n_tokens").checkpoint()
+    offsets = stored(bucket_offsets(encoded, "source", "n_tokens"), "packing_offsets")
     total = offsets.agg(F.sum("bucket_size")).first()[0] or 1
     spans = -(-total // span_tokens)
     # Within its bucket a document's place follows a second hash.

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 
 
-def bucket_of(id_col: str, seed: int):
-    return F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(BUCKETS))
+def bucket_of(id_col: str, seed: int, buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(buckets))
 
 
 def bucket_offsets(rows: DataFrame, group: str, size: str) -> DataFrame:
     """Per ``group`` and ``bucket``: the ``size`` in the bucket and in the buckets before it, and the group's total.
 
     Returns ``o_group, o_bucket, bucket_size, offset, total``.  A group has at
-    most ``BUCKETS`` rows here, whatever its number of rows.
+    most as many rows here as there are buckets, whatever its number of rows.
     """
     same = Window.partitionBy("o_group")
     return (

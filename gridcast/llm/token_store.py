@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.llm.storage import stored
 from gridcast.llm.tokens import encoder
 
 BLOCK = 512
@@ -138,7 +139,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.schema(SCHEMA).parquet(path)
     sizes = stored.groupBy("task").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    offsets = stored(sizes.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), "token_offsets")
     placed = stored.join(offsets, "task").select((F.col("offset") + F.col("first")).alias("first"), "doc_ids", "lengths", "levels", "bitmaps")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
