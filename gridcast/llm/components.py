@@ -6,9 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.storage import stored
+
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low"))
+    """Each node's smallest neighbour, written first so that a node with very many links can be split in the join."""
+    return stored(edges.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low")), "lowest_neighbours")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

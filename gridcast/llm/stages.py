@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import exact_dedup, mixing
+from gridcast.llm import exact_dedup, mixing, packing, quality, shingle_join
+from gridcast.llm.jobs import KEEP_SCORE, quality_model
+from gridcast.llm.storage import table
+from gridcast.llm.tokens import default_tokenizer
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that the quality classifier accepts, learned from the folder's ``labels``."""
+    model = quality_model(docs, table(spark, folder, "labels"))
+    rejected = quality.score(docs, model).where(F.col("score") < KEEP_SCORE).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -14,6 +24,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.join(copies, "doc_id", "left_anti")
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each near-duplicate group: five-word shingles, a similarity of 0.8 or more, the smallest id."""
+    groups = shingle_join.link_documents(docs, width=5, percent=80)
+    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as often as the mix takes them.
 
@@ -29,9 +45,14 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     )
     spaced = F.trim(F.regexp_replace("text", exact_dedup.WHITE_SPACE, " "))
     rows = docs.join(taken, "doc_id").withColumn("first_words", F.explode(copies))
-    text = F.when(F.col("first_words") == 0, F.col("text")).otherwise(F.substring_index(spaced, " ", F.col("first_words").cast("int")))
+    text = F.when(F.col("first_words") == 0, F.col("text")).otherwise(F.call_function("substring_index", spaced, F.lit(" "), F.col("first_words").cast("int")))
     return (
         rows.withColumn("text", text)
         .withColumn("n_chars", F.when(F.col("first_words") == 0, F.col("n_chars")).otherwise(F.length("text").cast("long")))
         .select(docs.columns)
     )
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Training sequences of 2,048 tokens that hold the sources in the proportions of the mix."""
+    return packing.pack(docs, default_tokenizer())
