@@ -8,8 +8,11 @@ from gridcast.llm import stages
 from gridcast.llm.storage import new_folder
 
 STAGES = [
+    ("quality", stages.drop_low_quality),
     ("exact_copies", stages.drop_exact_copies),
+    ("near_copies", stages.drop_near_copies),
     ("source_mixing", stages.mix),
+    ("packing", stages.pack),
 ]
 
 
