@@ -1,4 +1,4 @@
-"""A bounded, evenly spread sample of labelled documents as gram counts, for fitting small models."""
+"""A bounded, evenly spread sample of labelled documents as short vectors, for fitting small models."""
 
 from __future__ import annotations
 
@@ -9,30 +9,28 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.hashing import gram_counts
 
-
-def sample_counts(
-    labelled: DataFrame, per_label: int, prepare: Callable[[str], str] = str, seed: int = 42
+def sample_vectors(
+    labelled: DataFrame, per_label: int, vectors: Callable[[list[str | None]], np.ndarray], seed: int = 42
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Gram counts and labels of up to ``per_label`` documents of each label.
+    """The ``vectors`` (half precision) and labels of up to ``per_label`` documents of each label.
 
     ``labelled`` has ``doc_id, text, label``; rows without a label are left
     out.  Which documents are taken depends on a hash of the id alone, so
-    reruns fit the same model.  Executors count; the driver gets ``per_label``
-    short vectors for each label.
+    reruns fit the same model.  Executors read the texts; the driver gets
+    ``per_label`` short vectors for each label.
     """
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
     chosen = labelled.where("label IS NOT NULL").withColumn("place", place).where(F.col("place") <= per_label)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = gram_counts([prepare(t or "") for t in batch["text"]])
-            yield pd.DataFrame({"label": batch["label"], "doc_id": batch["doc_id"], "counts": [c.tobytes() for c in counts]})
+            rows = vectors(batch["text"].tolist()).astype(np.float16)
+            yield pd.DataFrame({"label": batch["label"], "doc_id": batch["doc_id"], "vector": [r.tobytes() for r in rows]})
 
     rows = chosen.select("doc_id", F.col("label").cast("string"), "text").mapInPandas(
-        count, "label string, doc_id long, counts binary"
+        read, "label string, doc_id long, vector binary"
     ).toPandas().sort_values(["label", "doc_id"], kind="stable")
     if rows.empty:
-        return np.zeros((0, 0), dtype=np.float32), np.array([], dtype=object)
-    return np.frombuffer(b"".join(rows["counts"]), dtype=np.float32).reshape(len(rows), -1), rows["label"].to_numpy(dtype=object)
+        return np.zeros((0, 0), dtype=np.float16), np.array([], dtype=object)
+    return np.stack([np.frombuffer(v, dtype=np.float16) for v in rows["vector"]]), rows["label"].to_numpy(dtype=object)

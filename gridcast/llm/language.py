@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.hashing import gram_counts
-from gridcast.llm.labelled import sample_counts
+from gridcast.llm.labelled import sample_vectors
 
 UNDETERMINED = "und"
 # Families by ISO 639-1 code; a language in none of them is a family of its own.
@@ -30,9 +30,9 @@ FAMILIES = {
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages}
 
 
-def scaled(counts: np.ndarray) -> np.ndarray:
-    """Square roots of counts, at unit length, so long texts weigh as much as short ones."""
-    roots = np.sqrt(counts)
+def text_vectors(texts: list[str | None]) -> np.ndarray:
+    """Square roots of gram counts in lower case, at unit length, so long texts weigh as much as short ones."""
+    roots = np.sqrt(gram_counts([(t or "").lower() for t in texts]))
     return roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1e-9)
 
 
@@ -45,10 +45,11 @@ def fit_machine(rows: np.ndarray, positive: np.ndarray, epochs: int = 12, penalt
         order = random.permutation(len(rows))
         for at in range(0, len(rows), 32):
             batch, step = order[at : at + 32], step + 1
+            part = rows[batch].astype(np.float32)
             rate = 1 / (penalty * (step + 1000))
-            wrong = signs[batch] * (rows[batch] @ weights[:-1] + weights[-1]) < 1
+            wrong = signs[batch] * (part @ weights[:-1] + weights[-1]) < 1
             push = signs[batch] * share[batch] * wrong / len(batch)
-            weights[:-1] += rate * (push @ rows[batch] - penalty * weights[:-1])
+            weights[:-1] += rate * (push @ part - penalty * weights[:-1])
             weights[-1] += rate * push.sum() * 0.1
             mean += (weights - mean) / step
     return mean
@@ -89,13 +90,12 @@ class LanguageModel:
     languages: dict[str, Chooser]
 
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray) -> "LanguageModel":
-        rows = scaled(counts)
+    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> "LanguageModel":
         family = np.array([FAMILY_OF.get(x, x) for x in labels], dtype=object)
         return cls(Chooser.fit(rows, family), {f: Chooser.fit(rows[family == f], labels[family == f]) for f in set(family)})
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        rows = scaled(gram_counts([(t or "").lower() for t in texts]))
+        rows = text_vectors(texts)
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
         if not self.families.names:
@@ -113,10 +113,10 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Learn from up to ``per_language`` documents (``doc_id, text, label``) of each language."""
-    counts, labels = sample_counts(labelled, per_language, str.lower)
+    rows, labels = sample_vectors(labelled, per_language, text_vectors)
     if not len(labels):
         return LanguageModel(Chooser([], np.zeros((0, 1), dtype=np.float32)), {})
-    return LanguageModel.fit(counts, labels)
+    return LanguageModel.fit(rows, labels)
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.hashing import gram_counts
-from gridcast.llm.labelled import sample_counts
+from gridcast.llm.labelled import sample_vectors
 
 
-def averaged(counts: np.ndarray) -> np.ndarray:
-    """Counts as shares: words and character groups each add up to one half."""
+def gram_shares(texts: list[str | None]) -> np.ndarray:
+    """Gram counts as shares: words and character groups each add up to one half; NULL counts as empty."""
+    counts = gram_counts([t or "" for t in texts])
     half = counts.shape[1] // 2
     out = np.empty_like(counts)
     for part in (slice(0, half), slice(half, None)):
@@ -37,14 +38,14 @@ class SubwordModel:
     labels: list[str]
 
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray, size: int = 16, epochs: int = 30, rate: float = 8.0, seed: int = 0) -> "SubwordModel":
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, size: int = 16, epochs: int = 30, rate: float = 8.0, seed: int = 0) -> "SubwordModel":
         names = sorted(set(labels))
         truth = (labels[:, None] == np.array(names, dtype=object)).astype(np.float32)
         random = np.random.default_rng(seed)
-        vectors = random.uniform(-1 / size, 1 / size, (counts.shape[1], size)).astype(np.float32)
+        vectors = random.uniform(-1 / size, 1 / size, (rows.shape[1], size)).astype(np.float32)
         layer = random.uniform(-1, 1, (size, len(names))).astype(np.float32)
         bias = np.zeros(len(names), dtype=np.float32)
-        rows, steps = averaged(counts), 0
+        steps = 0
         weight = 1 / (len(names) * np.maximum(truth.mean(axis=0), 1e-9))
         total = epochs * -(-len(rows) // 32)
         for _ in range(epochs):
@@ -52,19 +53,19 @@ class SubwordModel:
             for at in range(0, len(rows), 32):
                 batch = order[at : at + 32]
                 now = rate * (1 - steps / total)
-                mean = rows[batch] @ vectors
+                part = rows[batch].astype(np.float32)
+                mean = part @ vectors
                 error = (truth[batch] - _softmax(mean @ layer + bias)) * (truth[batch] @ weight)[:, None] / len(batch)
                 back = error @ layer.T
                 layer += 0.1 * now * mean.T @ error
                 bias += 0.02 * now * error.sum(axis=0)
-                vectors += 20 * now * (rows[batch].T @ back)
+                vectors += 20 * now * (part.T @ back)
                 steps += 1
         return cls(vectors, layer, bias, names)
 
     def probability(self, texts: list[str | None], label: str) -> np.ndarray:
         """The probability of ``label`` for each whole text; NULL counts as empty."""
-        rows = averaged(gram_counts([t or "" for t in texts]))
-        found = _softmax(rows @ (self.vectors @ self.layer) + self.bias)
+        found = _softmax(gram_shares(texts) @ (self.vectors @ self.layer) + self.bias)
         return found[:, self.labels.index(label)].astype(float) if label in self.labels else np.zeros(len(texts))
 
 
@@ -73,10 +74,10 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit_quality(labelled: DataFrame, per_label: int = 1500) -> SubwordModel | None:
+def fit_quality(labelled: DataFrame, per_label: int = 1000) -> SubwordModel | None:
     """Learn from up to ``per_label`` documents (``doc_id, text, label``) of each label; None if there are none."""
-    counts, labels = sample_counts(labelled, per_label)
-    return SubwordModel.fit(counts, labels) if len(labels) else None
+    rows, labels = sample_vectors(labelled, per_label, gram_shares)
+    return SubwordModel.fit(rows, labels) if len(labels) else None
 
 
 def score(docs: DataFrame, model: SubwordModel | None, label: str = "1", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -54,10 +54,10 @@ def most_different(shingles: int, percent: int) -> int:
 
 
 def size_bands(percent: int, most: int) -> list[int]:
-    """First sizes of the bands: each is about a quarter wider than the one before."""
+    """First sizes of the bands: each is about half as wide again as the one before."""
     starts = [1]
     while starts[-1] <= most:
-        starts.append(starts[-1] + max(1, starts[-1] // 4))
+        starts.append(starts[-1] + max(1, starts[-1] // 2))
     return starts
 
 
@@ -135,8 +135,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = stored(texts.mapInPandas(sketch, "id long, n long, content binary, sketch binary, keys array<long>"), "shingle_sketches")
     classes = stored(sketched.where("n > 0").groupBy("content").agg(F.min("id").alias("first_id")), "shingle_classes")
-    firsts = sketched.join(classes.withColumnRenamed("content", "c"), (F.col("id") == F.col("first_id")) & (F.col("content") == F.col("c")))
-    parts = firsts.select("id", F.explode("keys").alias("key"))
+    copies = stored(
+        sketched.select("id", "content").join(classes, "content").where("id <> first_id").select("id").distinct(), "shingle_copies"
+    )
+    parts = sketched.select("id", "keys").join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Members of every part that several documents share, named by a hash of the members."""

@@ -7,27 +7,30 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import exact_dedup, mixing, packing, quality, shingle_join
 from gridcast.llm.jobs import KEEP_SCORE, quality_model
-from gridcast.llm.storage import table
+from gridcast.llm.storage import stored, table
 from gridcast.llm.tokens import default_tokenizer
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ids of ``dropped``, which are written first: a short list then needs no shuffle of the texts."""
+    return docs.join(stored(dropped.select("doc_id"), "dropped_documents"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality classifier accepts, learned from the folder's ``labels``."""
     model = quality_model(docs, table(spark, folder, "labels"))
-    rejected = quality.score(docs, model).where(F.col("score") < KEEP_SCORE).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without(docs, quality.score(docs, model).where(F.col("score") < KEEP_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without exact copies: of equal texts the smallest id stays."""
-    copies = exact_dedup.mark_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return without(docs, exact_dedup.mark_copies(docs).where("doc_id <> keep_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: five-word shingles, a similarity of 0.8 or more, the smallest id."""
     groups = shingle_join.link_documents(docs, width=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    return without(docs, groups.where("component_id <> doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
