@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,3 +98,17 @@ def score(docs: DataFrame, model: SubwordModel | None, label: str = "1", id_col:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
         predict, "doc_id long, score double"
     )
+
+
+def accepted(docs: DataFrame, model: SubwordModel | None, min_score: float, label: str = "1", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is at least ``min_score``; one pass and no shuffle."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                scores = model.probability(part.column(text_at).to_pylist(), label)
+                yield part.filter(pa.array(scores >= min_score))
+
+    text_at = docs.columns.index(text_col)
+    return docs if model is None else docs.mapInArrow(keep, docs.schema)

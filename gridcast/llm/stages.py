@@ -19,7 +19,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality classifier accepts, learned from the folder's ``labels``."""
     model = quality_model(docs, table(spark, folder, "labels"))
-    return without(docs, quality.score(docs, model).where(F.col("score") < KEEP_SCORE))
+    return quality.accepted(docs, model, KEEP_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -136,11 +136,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it.  Only one row per
     writing task is ordered in one place.
     """
-    stored = spark.read.schema(SCHEMA).parquet(path)
-    sizes = stored.groupBy("task").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    segments = spark.read.schema(SCHEMA).parquet(path)
+    sizes = segments.groupBy("task").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored(sizes.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), "token_offsets")
-    placed = stored.join(offsets, "task").select((F.col("offset") + F.col("first")).alias("first"), "doc_ids", "lengths", "levels", "bitmaps")
+    placed = segments.join(offsets, "task").select((F.col("offset") + F.col("first")).alias("first"), "doc_ids", "lengths", "levels", "bitmaps")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WHOLE_TEXT = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 # Up to here, lower case is the whole normalisation of a word.
 LATIN_END = "ɐ"
-CACHED = 400_000
+CACHED = 250_000
 
 
 def _byte_letters() -> dict[int, str]:
