@@ -89,7 +89,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.SubwordModel | None:
     """A quality model fitted to the labels outside the held-out fold."""
     training = labels.where((_fold(5) != 0) & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
-    return quality.fit_quality(docs.select("doc_id", "text").join(training, "doc_id"))
+    return quality.fit_quality(docs, training)
 
 
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,24 +11,26 @@ from pyspark.sql import functions as F
 
 
 def sample_vectors(
-    labelled: DataFrame, per_label: int, vectors: Callable[[list[str | None]], np.ndarray], seed: int = 42
+    docs: DataFrame, labels: DataFrame, per_label: int, vectors: Callable[[list[str | None]], np.ndarray], seed: int = 42
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``vectors`` (half precision) and labels of up to ``per_label`` documents of each label.
 
-    ``labelled`` has ``doc_id, text, label``; rows without a label are left
-    out.  Which documents are taken depends on a hash of the id alone, so
-    reruns fit the same model.  Executors read the texts; the driver gets
-    ``per_label`` short vectors for each label.
+    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, label``; rows
+    without a label are left out.  Which documents are taken depends on a
+    hash of the id alone, so reruns fit the same model.  Ids are chosen first
+    and broadcast, at most ``per_label`` for each label, so no text is
+    shuffled.  The driver gets one short vector for each of them.
     """
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
-    chosen = labelled.where("label IS NOT NULL").withColumn("place", place).where(F.col("place") <= per_label)
+    chosen = labels.select("doc_id", "label").where("label IS NOT NULL").withColumn("place", place).where(F.col("place") <= per_label)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("label").cast("string"))), "doc_id")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = vectors(batch["text"].tolist()).astype(np.float16)
             yield pd.DataFrame({"label": batch["label"], "doc_id": batch["doc_id"], "vector": [r.tobytes() for r in rows]})
 
-    rows = chosen.select("doc_id", F.col("label").cast("string"), "text").mapInPandas(
+    rows = texts.mapInPandas(
         read, "label string, doc_id long, vector binary"
     ).toPandas().sort_values(["label", "doc_id"], kind="stable")
     if rows.empty:

@@ -113,7 +113,7 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Learn from up to ``per_language`` documents (``doc_id, text, label``) of each language."""
-    rows, labels = sample_vectors(labelled, per_language, text_vectors)
+    rows, labels = sample_vectors(labelled, labelled, per_language, text_vectors)
     if not len(labels):
         return LanguageModel(Chooser([], np.zeros((0, 1), dtype=np.float32)), {})
     return LanguageModel.fit(rows, labels)

@@ -75,10 +75,10 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit_quality(labelled: DataFrame, per_label: int = 1000) -> SubwordModel | None:
-    """Learn from up to ``per_label`` documents (``doc_id, text, label``) of each label; None if there are none."""
-    rows, labels = sample_vectors(labelled, per_label, gram_shares)
-    return SubwordModel.fit(rows, labels) if len(labels) else None
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> SubwordModel | None:
+    """Learn from up to ``per_label`` documents (``doc_id, text``) of each of the ``labels`` (``doc_id, label``); None if there are none."""
+    rows, names = sample_vectors(docs, labels, per_label, gram_shares)
+    return SubwordModel.fit(rows, names) if len(names) else None
 
 
 def score(docs: DataFrame, model: SubwordModel | None, label: str = "1", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -27,7 +27,7 @@ def test_languages_held_out(spark):
 def test_quality_held_out(spark):
     rows = [(i, t if i % 3 else t.upper().replace(" ", "!! "), int(i % 3 > 0)) for i, t, _ in samples(400, 3)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = quality.fit_quality(frame.where("doc_id < 300"))
+    model = quality.fit_quality(frame.drop("label"), frame.where("doc_id < 300").drop("text"))
     held = {r["doc_id"]: r["score"] for r in quality.score(frame.where("doc_id >= 300"), model).collect()}
     assert np.mean([(held[i] >= 0.5) == bool(label) for i, _, label in rows if i >= 300]) > 0.97
     kept = {r["doc_id"] for r in quality.accepted(frame.where("doc_id >= 300"), model, 0.5).collect()}
@@ -38,4 +38,4 @@ def test_no_labels_give_defined_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, label string")
     docs = spark.createDataFrame([(1, "word")], "doc_id long, text string")
     assert language.identify(docs, language.fit_languages(none)).first()["lang_pred"] == "und"
-    assert quality.score(docs, quality.fit_quality(none)).first()["score"] == 0.5
+    assert quality.score(docs, quality.fit_quality(docs, none)).first()["score"] == 0.5
