@@ -65,9 +65,22 @@ def integral(c: str | Column, name: str) -> Column:
     as_long = raw.try_cast("bigint")
     as_double = raw.try_cast("double")
     whole = F.when(as_double == F.floor(as_double), as_double.cast("bigint"))
-    value = F.coalesce(as_long, whole)
+    value = F.when(whole.isNotNull(), F.coalesce(as_long, whole))
     return (
         F.when(raw.isNull(), F.raise_error(F.lit(f"{name} holds NULL, which an integer column cannot")))
         .when(value.isNull(), F.raise_error(F.concat(F.lit(f"{name} holds a non-integral value: "), raw.cast("string"))))
         .otherwise(value)
     )
+
+
+def number(c: str | Column, name: str) -> Column:
+    """A DOUBLE read from text or numbers; NULL and NaN give NULL.
+
+    Fails the job on text that is not a number, naming the column.
+    """
+    raw = _col(c)
+    value = raw.try_cast("double")
+    unreadable = raw.isNotNull() & value.isNull()
+    return F.when(
+        unreadable, F.raise_error(F.concat(F.lit(f"{name} holds a value that is not a number: "), raw.cast("string"))).cast("double")
+    ).otherwise(nan_to_null(value))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.errors import ContractError
-from gridcast.functions.columns import integral, nan_to_null
+from gridcast.functions.columns import integral, number
 
 Contract = Sequence[tuple[str, str]]
 
@@ -32,7 +32,8 @@ def conform_schema(df: DataFrame, contract: Contract, table: str) -> DataFrame:
 
     Fails at once, naming the missing columns sorted, when a contract column
     is absent.  Integer columns accept a zero fraction (``7.0``) and fail the
-    job on NULL or a fraction; NaN in a DOUBLE column becomes NULL.  Contract
+    job on NULL or a fraction; NaN in a DOUBLE column becomes NULL, and text
+    that is not a number fails the job.  Contract
     columns come first, in contract order, then the extra columns.
     """
     require_columns(df, [name for name, _ in contract], table)
@@ -42,7 +43,7 @@ def conform_schema(df: DataFrame, contract: Contract, table: str) -> DataFrame:
         if kind in INTEGER_TYPES:
             value = integral(F.col(name), f"{table}.{name}").cast(kind)
         elif kind == "double":
-            value = nan_to_null(F.col(name).try_cast("double"))
+            value = number(F.col(name), f"{table}.{name}")
         else:
             value = F.col(name).cast(kind)
         selected.append(value.alias(name))

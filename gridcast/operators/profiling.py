@@ -78,6 +78,8 @@ def exact_quantiles(long: DataFrame, counts: DataFrame, probabilities: Sequence[
 def describe_columns(df: DataFrame, columns: Sequence[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column's non-NULL values.
 
+    Every column has a row; one without values has a count of 0.
+
     The table is unpivoted to (feature, value) in one scan, and count, mean,
     deviation, min and max are one grouped aggregation.  Exact quartiles
     interpolate linearly between neighbouring ranks found by a distributed
@@ -109,9 +111,10 @@ def describe_columns(df: DataFrame, columns: Sequence[str], approximate: bool =
             F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("q50"),
             F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q75"),
         )
-    return stats.join(quartiles, "feature", "left").select(
+    features = df.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return features.join(stats, "feature", "left").join(quartiles, "feature", "left").select(
         "feature",
-        F.col("count").cast("bigint"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean",
         "std",
         "min",

@@ -44,7 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_id() -> str:
     """A run id that sorts by start time and is unique across drivers."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+    now = time.time_ns()
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}-" + uuid.uuid4().hex[:10]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

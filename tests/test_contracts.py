@@ -53,3 +53,9 @@ def test_null_audit_counts(spark):
     row = contracts.null_audit(df, "p").first()
     assert (row["rows"], row["null_predictions"]) == (3, 2)
     assert contracts.null_audit(df.where(F.lit(False)), "p").first()["rows"] == 0
+
+
+@pytest.mark.parametrize("value, kind, held", [("7.5D", "bigint", "non-integral"), ("'abc'", "double", "not a number")])
+def test_bad_values_fail_instead_of_changing(spark, value, kind, held):
+    with pytest.raises(Exception, match=held):
+        contracts.conform_schema(spark.sql(f"SELECT {value} AS x"), (("x", kind),), "t").collect()
