@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.errors import ContractError
-from gridcast.operators.joins import broadcast_if_small
 
 SPLIT_NAMES = ("train", "validation", "test")
 
@@ -58,10 +57,10 @@ def baseline_predict(
 ) -> DataFrame:
     """The first non-NULL of the ``chain`` columns, else the group's training mean.
 
-    The means table has one row per group (a handful of positions), so it is
-    broadcast after a size check.  An unseen group gets NULL.
+    The means table has one row per group; adaptive execution broadcasts it
+    while it is small.  An unseen group gets NULL.
     """
-    joined = df.join(broadcast_if_small(means.select(group, "position_mean")), group, "left")
+    joined = df.join(means.select(group, "position_mean"), group, "left")
     pred = F.coalesce(*[F.col(c) for c in chain], F.col("position_mean"))
     return joined.withColumn(name, pred).drop("position_mean")
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.football import REGULAR_SEASON
-from gridcast.operators.joins import broadcast_if_small
 
 
 def filter_regular_season(schedule: DataFrame, game_type: str = REGULAR_SEASON) -> DataFrame:
@@ -53,13 +52,12 @@ def distinct_keys(stacked: DataFrame) -> DataFrame:
 def team_week_grid(keys: DataFrame) -> DataFrame:
     """Every team of a season paired with every week seen in that season.
 
-    The week side has one row per (season, week) - a few hundred rows for
-    any number of leagues - so after a size check it is broadcast and the
-    grid is built without shuffling the team side.
+    Both sides are distinct keys of the schedule; adaptive execution
+    broadcasts one of them while it is small.
     """
     teams = keys.where(F.col("kind") == "team").select("season", "team")
     weeks = keys.where(F.col("kind") == "week").select("season", "week")
-    return teams.join(broadcast_if_small(weeks), "season").select("season", "team", "week")
+    return teams.join(weeks, "season").select("season", "team", "week")
 
 
 def missing_weeks(grid: DataFrame, stacked: DataFrame) -> DataFrame:

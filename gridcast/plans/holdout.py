@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridcast import football
 from gridcast.errors import ContractError
 from gridcast.operators import contracts, evaluation, profiling, stats
-from gridcast.operators.joins import broadcast_if_small
 from gridcast.plans.common import workspace_for
 from gridcast.plans.features import FEATURES_SQL_CTES, build_features
 from gridcast.plans.ingest import PLAYER_WEEK_SQL_CTES, normalize_player_week, with_ctes
@@ -35,7 +34,7 @@ def baseline_rows(rows: DataFrame, chain: Sequence[str] = ("trailing_3g_avg", "p
     """
     means = evaluation.fit_baseline(rows.where(F.col("split") == "train")).withColumn("_seen", F.lit(True))
     scored = rows.where(F.col("split").isin("validation", "test")).join(
-        broadcast_if_small(means), "position", "left"
+        means, "position", "left"
     )
     pred = F.coalesce(*[F.col(c) for c in chain], F.col("position_mean"))
     return scored.withColumn("baseline_prediction", pred).withColumn(
