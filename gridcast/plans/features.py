@@ -16,7 +16,7 @@ from gridcast.plans.ingest import (
     points_sql,
     with_ctes,
 )
-from gridcast.sources.tables import Workspace
+from gridcast.sources.tables import EVERY_SEASON, Workspace
 
 PLAYER_WEEK_KEY = ["player_id", "season", "week"]
 FEATURE_TABLE_COLUMNS = ["player_id", "season", "week", "position", "team", "fantasy_points", *NUMERIC_FEATURES]
@@ -31,7 +31,7 @@ def features_from(ws: Workspace, pw: DataFrame) -> DataFrame:
     contracts.check_no_rows(
         contracts.duplicate_keys(pw, PLAYER_WEEK_KEY), "player_week repeats (player_id, season, week) keys"
     )
-    return ws.write(features.build_features(pw).select(*FEATURE_TABLE_COLUMNS), "features", ("season",))
+    return ws.write(features.build_features(pw).select(*FEATURE_TABLE_COLUMNS), "features", ("season",), EVERY_SEASON)
 
 
 def build_features(spark: SparkSession, feed_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def prior_season_features(spark: SparkSession, feed_dir: str, workspace: Workspa
 def season_totals(spark: SparkSession, feed_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The season_totals table: games with a score, total and mean points per player-season."""
     ws, pw = _player_week(spark, feed_dir, workspace)
-    return ws.write(features.season_totals(pw), "season_totals", ("season",))
+    return ws.write(features.season_totals(pw), "season_totals", ("season",), EVERY_SEASON)
 
 
 def fantasy_points(spark: SparkSession, feed_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import player_week, stats
 from gridcast.plans.common import feed, workspace_for
 from gridcast.plans.ingest import ingest_players, normalize, player_week_from
-from gridcast.sources.tables import Workspace, new_run_id
+from gridcast.sources.tables import Workspace
 
 KEY = ["player_id", "season", "week"]
 
@@ -27,15 +27,21 @@ def merge_published(
     versions up to the end of the batch (``feed_rows`` holds the history):
     positions, latest version, tie quarantine, orphan quarantine and scoring
     follow the full ingest, so the merged table always equals a rebuild from
-    the whole feed.  Only the seasons the batch touches are rewritten, as a
-    new run of the table; untouched seasons stay in their earlier runs.
-    Applying the same batch again recomputes the same rows, so a retried or
-    resumed merge never double-applies anything.
+    the whole feed.  Only the seasons the batch touches are read and
+    rewritten, as a new run of the table; untouched seasons stay in their
+    earlier runs, and a touched season left without rows becomes empty.
+    Applying the same batch again recomputes the same rows, and a merge that
+    this run already committed is not done again.
     """
+    if ws.is_complete(table):
+        return ws.read_current(table)
     touched = batch.select(
         "player_id", F.col("season").cast("bigint").alias("season"), F.col("week").cast("bigint").alias("week")
     ).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # One value per season, to prune the scans of the feed and the stored table.
+        seasons = [row[0] for row in touched.select("season").distinct().collect()]
+        feed_rows = feed_rows.where(F.col("season").isin(seasons))
         batch_end = batch.agg(F.max("updated_at")).first()[0]
         history = feed_rows.where(F.col("updated_at") <= F.lit(batch_end)) if batch_end is not None else feed_rows
         keys = touched.select(
@@ -53,11 +59,10 @@ def merge_published(
         marked = normalize(fresh, players)
         ws.write(player_week.orphan_report(marked), f"{table}_orphans")
         rescored = marked.where(~F.col("_orphan")).drop("_orphan")
-        seasons = touched.select("season").distinct()
         stored = ws.read_current(table)
-        kept = stored.join(seasons, "season", "left_semi").join(touched, KEY, "left_anti")
+        kept = stored.where(F.col("season").isin(seasons)).join(touched, KEY, "left_anti")
         merged = kept.select(*rescored.columns).unionByName(rescored)
-        ws.write(merged, table, ("season",))
+        ws.write(merged, table, ("season",), seasons)
     finally:
         touched.unpersist()
     return ws.read_current(table, merged.schema)
@@ -82,7 +87,8 @@ def upsert_player_week(
     before = raw.where(F.col("updated_at") < limit)
     batch = raw.where(F.col("updated_at") >= limit)
     # The stored table lives in its own store, so only its own runs make up its current state.
-    store = Workspace(spark, f"{ws.root}/stores/{ws.run_id}")
+    # Both runs are named after this job's run, so a restarted job resumes them.
+    store = Workspace(spark, f"{ws.root}/stores/{ws.run_id}", f"{ws.run_id}-1")
     stored = player_week_from(store, stats.weekly_stats(before), players)
-    merge_run = Workspace(spark, store.root, new_run_id())
+    merge_run = Workspace(spark, store.root, f"{ws.run_id}-2")
     return merge_published(merge_run, "player_week", raw, batch, players).select(*stored.columns)

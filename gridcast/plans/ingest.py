@@ -13,7 +13,7 @@ from gridcast.functions.columns import weighted_sum
 from gridcast.operators import contracts, player_week, roster, schedule, stats, versions
 from gridcast.plans.common import feed, workspace_for
 from gridcast.sources import feeds
-from gridcast.sources.tables import Workspace
+from gridcast.sources.tables import EVERY_SEASON, Workspace
 
 ROSTER_COLUMNS = ["gsis_id", "full_name", "position", "team", "season", "source_order"]
 SCHEDULE_COLUMNS = ["season", "week", "game_type", "home_team", "away_team"]
@@ -77,7 +77,7 @@ def ingest_players(
     ws = workspace_for(spark, feed_dir, workspace)
     byes = bye_weeks_from_feeds(spark, feed_dir) if byes is None else byes
     players = players_from_roster(feed(spark, feed_dir, "roster_feed"), byes)
-    return ws.write(players, "players", ("season",))
+    return ws.write(players, "players", ("season",), EVERY_SEASON)
 
 
 def ingest_weekly_stats(
@@ -97,12 +97,13 @@ def ingest_weekly_stats(
     ws = workspace_for(spark, feed_dir, workspace)
     raw = feed(spark, feed_dir, "player_stat_feed")
     contracts.require_columns(raw, stats.REQUIRED_FEED_COLUMNS, "player_stat_feed")
+    covers = EVERY_SEASON if seasons is None else sorted({int(s) for s in seasons})
     if seasons is not None:
-        raw = raw.where(F.col("season").isin(sorted({int(s) for s in seasons})))
+        raw = raw.where(F.col("season").isin(covers))
     resolved = stats.resolve_player_weeks(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ws.write(stats.player_week_conflicts(resolved), "weekly_stats_conflicts")
-        weekly = ws.write(stats.weekly_stats_from_resolved(resolved), "weekly_stats", ("season",))
+        weekly = ws.write(stats.weekly_stats_from_resolved(resolved), "weekly_stats", ("season",), covers)
     finally:
         resolved.unpersist()
     return weekly
@@ -149,7 +150,7 @@ def player_week_from(ws: Workspace, weekly: DataFrame, players: DataFrame) -> Da
     try:
         ws.write(player_week.orphan_report(marked), "orphan_keys")
         scored = marked.where(~F.col("_orphan")).drop("_orphan")
-        return ws.write(scored, "player_week", ("season",))
+        return ws.write(scored, "player_week", ("season",), EVERY_SEASON)
     finally:
         marked.unpersist()
 
@@ -239,7 +240,7 @@ def apply_stat_corrections(spark: SparkSession, feed_dir: str, workspace: Worksp
     resolved = versions.resolve_versions(raw, stats.STAT_LINE_KEY, "updated_at").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ws.write(versions.conflicting_keys(resolved, stats.STAT_LINE_KEY), "stat_line_conflicts")
-        return ws.write(versions.current_versions(resolved), "stat_lines_current", ("season",))
+        return ws.write(versions.current_versions(resolved), "stat_lines_current", ("season",), EVERY_SEASON)
     finally:
         resolved.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.football import POINTS_ALLOWED_LADDER, YARDS_ALLOWED_LADDER
 from gridcast.operators import contracts, draft, scoring
 from gridcast.plans.common import feed, workspace_for
-from gridcast.sources.tables import Workspace
+from gridcast.sources.tables import EVERY_SEASON, Workspace
 
 KICKING_COLUMNS = [
     "player_id", "season", "week", "team", "fg_made_0_19", "fg_made_20_29", "fg_made_30_39",
@@ -27,7 +27,7 @@ def kicker_points(spark: SparkSession, feed_dir: str, workspace: Workspace | Non
     ws = workspace_for(spark, feed_dir, workspace)
     kicking = feed(spark, feed_dir, "kicking_feed")
     contracts.require_columns(kicking, KICKING_COLUMNS, "kicking_feed")
-    return ws.write(scoring.kicker_points(kicking), "kicker_points", ("season",))
+    return ws.write(scoring.kicker_points(kicking), "kicker_points", ("season",), EVERY_SEASON)
 
 
 def defense_points(spark: SparkSession, feed_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def defense_points(spark: SparkSession, feed_dir: str, workspace: Workspace | No
     ws = workspace_for(spark, feed_dir, workspace)
     defense = feed(spark, feed_dir, "team_defense_feed")
     contracts.require_columns(defense, DEFENSE_COLUMNS, "team_defense_feed")
-    return ws.write(scoring.defense_points(defense), "defense_points", ("season",))
+    return ws.write(scoring.defense_points(defense), "defense_points", ("season",), EVERY_SEASON)
 
 
 def build_draft_adp(spark: SparkSession, feed_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def build_draft_adp(spark: SparkSession, feed_dir: str, workspace: Workspace | N
     ws = workspace_for(spark, feed_dir, workspace)
     adp = feed(spark, feed_dir, "draft_position_feed")
     contracts.require_columns(adp, DRAFT_COLUMNS, "draft_position_feed")
-    return ws.write(draft.build_draft_adp(adp), "draft_adp", ("season",))
+    return ws.write(draft.build_draft_adp(adp), "draft_adp", ("season",), EVERY_SEASON)
 
 
 # Reference SQL (DuckDB) over the feed tables.
