@@ -25,6 +25,9 @@ from gridcast.llm.hashing import U64, grouped, mix, word_hashes
 from gridcast.llm.storage import stored
 
 SKETCH_BITS = 2048
+# Rows compared with a whole block at once, and pairs turned into Python numbers at once.
+LEFT_ROWS = 128
+PAIRS_AT_ONCE = 10_000
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -91,16 +94,57 @@ def short_sketch(hashes: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
+def _signs(sketches: list[bytes]) -> np.ndarray:
+    """One row of -1 and 1 for each sketch."""
+    signs = np.unpackbits(np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(len(sketches), -1), axis=1).astype(np.float32)
+    signs *= 2
+    signs -= 1
+    return signs
+
+
 def may_link(sketches: list[bytes], sizes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and distances of the pairs that sizes and short sketches do not rule out."""
-    signs = np.unpackbits(np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(len(sketches), -1), axis=1).astype(np.float32) * 2 - 1
-    distance = (SKETCH_BITS - signs[left] @ signs[right].T) / 2
-    a, b = sizes[left][:, None], sizes[right][None, :]
-    possible = (distance <= (a + b) * (100 - percent) // (100 + percent)) & (np.minimum(a, b) * 100 >= np.maximum(a, b) * percent)
-    if left is right:
-        possible = np.triu(possible, 1)
-    x, y = np.nonzero(possible)
-    return left[x], right[y], distance[x, y]
+    """Places and distances of the pairs that sizes and short sketches do not rule out.
+
+    ``left`` is taken some rows at a time, so that only the pairs found take memory.
+    """
+    others = _signs([sketches[i] for i in right]).T
+    found = []
+    for at in range(0, len(left), LEFT_ROWS):
+        part = left[at : at + LEFT_ROWS]
+        distance = (SKETCH_BITS - _signs([sketches[i] for i in part]) @ others) / 2
+        a, b = sizes[part][:, None], sizes[right][None, :]
+        possible = (distance <= (a + b) * (100 - percent) // (100 + percent)) & (np.minimum(a, b) * 100 >= np.maximum(a, b) * percent)
+        if left is right:
+            possible = np.triu(possible, 1 + at)
+        x, y = np.nonzero(possible)
+        found.append((part[x].astype(np.int32), right[y].astype(np.int32), distance[x, y]))
+    x, y, distance = zip(*found) if found else ((np.zeros(0, np.int32),),) * 3
+    return np.concatenate(x), np.concatenate(y), np.concatenate(distance)
+
+
+def linked_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that tie together all places which any similar pairs tie together.
+
+    The closest pairs come first, and a pair already tied is not compared.
+    """
+    sizes = np.array([len(s) for s in sets])
+    a, b, distance = may_link([short_sketch(s) for s in sets], sizes, left, right, percent)
+    order = np.argsort(distance, kind="stable")
+    group, members, links = np.arange(len(sets)), {}, []
+    for at in range(0, len(order), PAIRS_AT_ONCE):
+        now = order[at : at + PAIRS_AT_ONCE]
+        now = now[group[a[now]] != group[b[now]]]
+        for x, y in zip(a[now].tolist(), b[now].tolist()):
+            if group[x] == group[y]:
+                continue
+            both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+            if 100 * both >= percent * (sizes[x] + sizes[y] - both):
+                links.append((x, y))
+                small, large = sorted((group[x], group[y]), key=lambda g: len(members.get(g, (g,))))
+                moved = members.pop(small, [small])
+                group[moved] = large
+                members[large] = [*members.get(large, [large]), *moved]
+    return links
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,20 +223,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
     def linked(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame | None:
         sets = [np.frombuffer(s, dtype=U64) for s in rows["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        a, b, distance = may_link([short_sketch(s) for s in sets], sizes, left, right, percent)
-        order = np.argsort(distance, kind="stable")
-        group, members, links = np.arange(len(sets)), {}, []
-        for x, y in zip(a[order].tolist(), b[order].tolist()):
-            if group[x] == group[y]:
-                continue
-            both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-            if 100 * both >= percent * (sizes[x] + sizes[y] - both):
-                links.append((x, y))
-                small, large = sorted((group[x], group[y]), key=lambda g: len(members.get(g, (g,))))
-                moved = members.pop(small, [small])
-                group[moved] = large
-                members[large] = [*members.get(large, [large]), *moved]
+        links = linked_pairs(sets, left, right, percent)
         if not links:
             return None
         return _forest(rows["id"].to_numpy(), *np.array(links).T)
