@@ -76,3 +76,13 @@ def test_a_restarted_run_skips_completed_tables(spark, shared):
     assert ws.is_complete("player_week") and ws.is_complete("players") and ws.is_complete("weekly_stats")
     again = Workspace(spark, ws.root, ws.run_id)
     assert sorted(ingest.normalize_player_week(spark, folder, again).collect()) == first
+
+
+def test_validation_errors_are_those_of_the_trained_model(spark, shared):
+    folder = data_dir("sf0.001")
+    rows = boosting.validation_evaluation(spark, folder, _ws(spark, shared)).collect()
+    summary = boosting.train_gbt(spark, folder, _ws(spark, shared)).first()
+    assert sum(r["n"] for r in rows) == summary["validation_rows"]
+    mean = sum(r["n"] * r["mae_model"] for r in rows) / summary["validation_rows"]
+    assert mean == pytest.approx(summary["validation_mae"])
+    assert all(r["rmse_model"] >= r["mae_model"] and r["mae_baseline"] is not None for r in rows)
