@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.blocks import compare_within
 from gridcast.llm.components import connected_components, local_roots
 from gridcast.llm.hashing import U64, grouped, mix, word_hashes
-from gridcast.llm.storage import stored
+from gridcast.llm.storage import Steps
 
 SKETCH_BITS = 2048
 # Rows compared with a whole block at once, and pairs turned into Python numbers at once.
@@ -172,17 +172,25 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                         "n": [len(s) for s in sets],
                         "content": [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                         "sketch": [short_sketch(s) if len(s) else None for s in sets],
-                        "keys": [part_keys(s, percent, bands).view(np.int64) if len(s) else None for s in sets],
                     }
                 )
 
+    def keys_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                part = batch.iloc[at : at + 100]
+                keys = [part_keys(s, percent, bands) if len(s) else s for s in shingle_sets(part["text"].tolist(), width)]
+                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), [len(k) for k in keys]), "key": np.concatenate(keys).view(np.int64)})
+
+    steps = Steps(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = stored(texts.mapInPandas(sketch, "id long, n long, content binary, sketch binary, keys array<long>"), "shingle_sketches")
-    classes = stored(sketched.where("n > 0").groupBy("content").agg(F.min("id").alias("first_id")), "shingle_classes")
-    copies = stored(
+    sketched = steps.write(texts.mapInPandas(sketch, "id long, n long, content binary, sketch binary"), "shingle_sketches")
+    classes = steps.write(sketched.where("n > 0").groupBy("content").agg(F.min("id").alias("first_id")), "shingle_classes")
+    copies = steps.write(
         sketched.select("id", "content").join(classes, "content").where("id <> first_id").select("id").distinct(), "shingle_copies"
     )
-    parts = sketched.select("id", "keys").join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
+    # Keys take more room than the texts, so they go straight into the shuffle.
+    parts = texts.where("id IS NOT NULL").join(copies, "id", "left_anti").mapInPandas(keys_of, "id long, key long")
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Members of every part that several documents share, named by a hash of the members."""
@@ -199,20 +207,23 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
         if held is not None:
             yield _groups(*held)
 
-    groups = stored(
+    groups = steps.write(
         parts.repartition("key").sortWithinPartitions("key", "id").mapInPandas(shared, "members long, id long").distinct(), "shared_parts"
     )
     short = sketched.select(F.col("id").alias("s_id"), "n", "sketch").where("n > 0").dropDuplicates(["s_id"])
-    near = stored(groups.join(short, F.col("id") == F.col("s_id")).drop("s_id"), "shared_sketches")
+    near = steps.write(groups.join(short, F.col("id") == F.col("s_id")).drop("s_id"), "shared_sketches")
+
+    steps.remove("shared_parts")
 
     def likely(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame | None:
         a, b, _ = may_link(rows["sketch"].tolist(), rows["n"].to_numpy(), left, right, percent)
         return _forest(rows["id"].to_numpy(), a, b)
 
-    families = stored(
+    families = steps.write(
         connected_components(compare_within(near, "members", likely, "id long, root long")).select(F.col("node").alias("f_id"), F.col("component").alias("family")),
         "likely_families",
     )
+    steps.remove("shared_sketches")
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -230,7 +241,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
     in_families = texts.join(families, F.col("id") == F.col("f_id")).dropDuplicates(["id"]).mapInPandas(sets_of, "family long, id long, shingles binary")
     links = compare_within(in_families, "family", linked, "id long, root long", keys=families)
-    labels = stored(connected_components(links), "document_components")
+    labels = steps.write(connected_components(links), "document_components")
     known = classes.join(labels, F.col("first_id") == F.col("node"), "left").select("content", F.coalesce("component", "first_id").alias("component"))
     return sketched.select("id", "n", "content").join(known, "content", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")

@@ -22,6 +22,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then read only the columns they need, and a lost executor
     costs a reread instead of the work that made the rows.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Steps(df.sparkSession).write(df, name)
+
+
+class Steps:
+    """Tables that one run writes for its own later steps, each removable once no later step reads it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.folders[name] = new_folder(self.spark, name)
+        df.write.parquet(self.folders[name])
+        return self.spark.read.schema(df.schema).parquet(self.folders[name])
+
+    def remove(self, *names: str) -> None:
+        """Delete tables that this object wrote."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
