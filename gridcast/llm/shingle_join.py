@@ -25,6 +25,8 @@ from gridcast.llm.hashing import U64, grouped, mix, word_hashes
 from gridcast.llm.storage import Steps
 
 SKETCH_BITS = 2048
+# Long sets fill a short sketch; this one still tells them apart before they are compared in full.
+LONG_SKETCH_BITS = 1 << 15
 # Rows compared with a whole block at once, and pairs turned into Python numbers at once.
 LEFT_ROWS = 128
 PAIRS_AT_ONCE = 10_000
@@ -88,9 +90,9 @@ def part_keys(hashes: np.ndarray, percent: int, bands: list[int]) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def short_sketch(hashes: np.ndarray) -> bytes:
-    """The parity of the hashes that fall on each of ``SKETCH_BITS`` bits."""
-    counts = np.bincount((hashes & U64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+def parity_sketch(hashes: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """The parity of the hashes that fall on each of ``bits`` bits, a power of two."""
+    counts = np.bincount((hashes & U64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
 
@@ -128,14 +130,15 @@ def linked_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, pe
     The closest pairs come first, and a pair already tied is not compared.
     """
     sizes = np.array([len(s) for s in sets])
-    a, b, distance = may_link([short_sketch(s) for s in sets], sizes, left, right, percent)
+    a, b, distance = may_link([parity_sketch(s) for s in sets], sizes, left, right, percent)
+    long = [np.frombuffer(parity_sketch(s, LONG_SKETCH_BITS), dtype=U64) for s in sets]
     order = np.argsort(distance, kind="stable")
     group, members, links = np.arange(len(sets)), {}, []
     for at in range(0, len(order), PAIRS_AT_ONCE):
         now = order[at : at + PAIRS_AT_ONCE]
         now = now[group[a[now]] != group[b[now]]]
         for x, y in zip(a[now].tolist(), b[now].tolist()):
-            if group[x] == group[y]:
+            if group[x] == group[y] or np.bitwise_count(long[x] ^ long[y]).sum() > most_different(int(sizes[x] + sizes[y]), percent):
                 continue
             both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
             if 100 * both >= percent * (sizes[x] + sizes[y] - both):
@@ -171,7 +174,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                         "id": part["id"],
                         "n": [len(s) for s in sets],
                         "content": [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                        "sketch": [short_sketch(s) if len(s) else None for s in sets],
+                        "sketch": [parity_sketch(s) if len(s) else None for s in sets],
                     }
                 )
 
@@ -225,21 +228,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     )
     steps.remove("shared_sketches")
 
-    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                sets = shingle_sets(part["text"].tolist(), width)
-                yield pd.DataFrame({"family": part["family"], "id": part["id"], "shingles": [s.tobytes() for s in sets]})
-
     def linked(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame | None:
-        sets = [np.frombuffer(s, dtype=U64) for s in rows["shingles"]]
+        body = rows["text"].tolist()
+        sets = [s for at in range(0, len(body), 100) for s in shingle_sets(body[at : at + 100], width)]
         links = linked_pairs(sets, left, right, percent)
         if not links:
             return None
         return _forest(rows["id"].to_numpy(), *np.array(links).T)
 
-    in_families = texts.join(families, F.col("id") == F.col("f_id")).dropDuplicates(["id"]).mapInPandas(sets_of, "family long, id long, shingles binary")
+    # Texts compress in the shuffle and hashes do not, so sets are built where they are compared.
+    in_families = texts.join(families, F.col("id") == F.col("f_id")).dropDuplicates(["id"]).select("family", "id", "text")
     links = compare_within(in_families, "family", linked, "id long, root long", keys=families)
     labels = steps.write(connected_components(links), "document_components")
     known = classes.join(labels, F.col("first_id") == F.col("node"), "left").select("content", F.coalesce("component", "first_id").alias("component"))
