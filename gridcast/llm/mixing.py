@@ -75,12 +75,15 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """How many words of each document the mix takes; one row per row of ``docs``.
 
     Returns ``doc_id, source, size, source_size, target, taken``.  ``taken``
     counts repeats; within a source it is ``size`` times one number of passes,
-    or one more, except for the document in which the last pass ends.
+    or one more, except for the document in which the last pass ends.  A
+    column ``row_col`` that numbers the rows of ``docs`` is returned as well,
+    so that rows can be found again whose ids repeat or are NULL.
 
     The order within a source follows a hash of the id and of ``seed``, so
     reruns agree.  Word positions come from 1,024 hash buckets per source, so
@@ -94,9 +97,9 @@ def mix_sources(
         F.col(id_col).alias("doc_id"),
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
     ).select(
         "*",
-        F.monotonically_increasing_id().alias("row"),
         bucket_of("doc_id", seed).alias("bucket"),
     ).checkpoint()
 
@@ -140,6 +143,7 @@ def mix_sources(
         .agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     )
     return placed.join(taken, "row", "left").select(
+        *([F.col("row").alias(row_col)] if row_col else []),
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 

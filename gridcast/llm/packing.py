@@ -127,8 +127,16 @@ def pack(
     # Within its bucket a document's place follows a second hash.
     within = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     place = (F.col("offset") + within * F.col("bucket_size")) / F.col("total")
+    # pandas turns whole numbers beside NULL into fractions, which do not hold large ids: NULL is a column of its own.
     placed = with_offsets(encoded, offsets, "source").select(
-        F.least(F.floor(place * spans), F.lit(spans - 1)).cast("long").alias("span"), place.alias("place"), "source", "doc_id", "n_tokens", "ids", "total"
+        F.least(F.floor(place * spans), F.lit(spans - 1)).cast("long").alias("span"),
+        place.alias("place"),
+        "source",
+        F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+        F.col("doc_id").isNull().alias("unnamed"),
+        "n_tokens",
+        "ids",
+        "total",
     )
     served = placed.groupBy("span", "source").agg(F.sum("n_tokens").alias("tokens"), F.first("total").alias("total"))
     sums = served.groupBy("span").agg(F.sum("tokens").alias("span_tokens"))
@@ -161,7 +169,7 @@ def pack(
         _, row, start, length, sequence, offset = (np.array(c, dtype=object if i == 0 else np.int64) for i, c in enumerate(zip(*pieces)))
         return pd.DataFrame(
             {
-                "doc_id": rows["doc_id"].to_numpy()[row],
+                "doc_id": pd.arrays.IntegerArray(rows["doc_id"].to_numpy()[row], rows["unnamed"].to_numpy()[row]),
                 "start": start,
                 "length": length,
                 "ids_crc32": crcs,

@@ -10,6 +10,9 @@ from gridcast.llm.jobs import KEEP_SCORE, quality_model
 from gridcast.llm.storage import stored, table
 from gridcast.llm.tokens import default_tokenizer
 
+# The first stage numbers the rows, and the numbers are written with them: ids may repeat or be NULL.
+ROW = "row_key"
+
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids of ``dropped``, which are written first: a short list then needs no shuffle of the texts."""
@@ -17,9 +20,9 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the quality classifier accepts, learned from the folder's ``labels``."""
+    """The documents that the quality classifier accepts, learned from the folder's ``labels``, each with a ``row_key``."""
     model = quality_model(docs, table(spark, folder, "labels"))
-    return quality.accepted(docs, model, KEEP_SCORE)
+    return quality.accepted(docs, model, KEEP_SCORE).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,19 +43,19 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     source in which its last pass ends adds a row with the words still taken.
     Documents without words do not enter the mix.
     """
-    taken = mixing.mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
+    taken = mixing.mix_sources(docs, row_col=ROW).where("taken > 0").select(ROW, "size", "taken")
     whole = F.floor(F.col("taken") / F.col("size"))
     words = F.col("taken") - whole * F.col("size")
     copies = F.concat(
         F.array_repeat(F.lit(0).cast("long"), whole.cast("int")), F.when(words > 0, F.array(words)).otherwise(F.array().cast("array<bigint>"))
     )
     spaced = F.trim(F.regexp_replace("text", exact_dedup.WHITE_SPACE, " "))
-    rows = docs.join(taken, "doc_id").withColumn("first_words", F.explode(copies))
+    rows = docs.join(taken, ROW).withColumn("first_words", F.explode(copies))
     text = F.when(F.col("first_words") == 0, F.col("text")).otherwise(F.call_function("substring_index", spaced, F.lit(" "), F.col("first_words").cast("int")))
     return (
         rows.withColumn("text", text)
         .withColumn("n_chars", F.when(F.col("first_words") == 0, F.col("n_chars")).otherwise(F.length("text").cast("long")))
-        .select(docs.columns)
+        .select([c for c in docs.columns if c != ROW])
     )
 
 
