@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import exact_dedup, mixing, packing, quality, shingle_join
@@ -15,8 +15,13 @@ ROW = "row_key"
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``, which are written first: a short list then needs no shuffle of the texts."""
-    return docs.join(stored(dropped.select("doc_id"), "dropped_documents"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows of ``dropped``, whose keys are written first: a short list then needs no shuffle of the texts."""
+    return docs.join(stored(dropped.select(ROW), "dropped_documents"), ROW, "left_anti").select(docs.columns)
+
+
+def by_id() -> Column:
+    """A key for each row that sorts by id, NULL last, and tells rows with equal ids apart."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,13 +32,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without exact copies: of equal texts the smallest id stays."""
-    return without(docs, exact_dedup.mark_copies(docs).where("doc_id <> keep_id"))
+    found = exact_dedup.mark_copies(docs.select(by_id().alias("by_id"), "text"), id_col="by_id")
+    return without(docs, found.where("NOT kept").select(f"doc_id.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: five-word shingles, a similarity of 0.8 or more, the smallest id."""
-    groups = shingle_join.link_documents(docs, width=5, percent=80)
-    return without(docs, groups.where("component_id <> doc_id"))
+    groups = shingle_join.link_documents(docs, width=5, percent=80, id_col=ROW)
+    linked = stored(groups.where("component_id <> doc_id").select("component_id", F.col("doc_id").alias(ROW)), "linked_documents")
+    members = linked.union(linked.select("component_id", "component_id").distinct())
+    named = stored(members.join(docs.select(ROW, by_id().alias("by_id")), ROW), "linked_ids")
+    first = named.groupBy("component_id").agg(F.min("by_id").alias("first")).select(f"first.{ROW}")
+    return without(docs, named.join(first, ROW, "left_anti"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

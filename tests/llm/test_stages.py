@@ -20,6 +20,19 @@ def test_mix_takes_every_row_by_itself(spark):
     assert Counter((r["doc_id"], r["text"]) for r in mixed.collect()) == Counter(rows)
 
 
+def test_exact_copies_go_row_by_row(spark):
+    rows = [(5, "same"), (5, "same"), (None, "same"), (None, "no id"), (None, "no  id"), (3, "twin"), (9, "twin"), (9, "only here")]
+    left = stages.drop_exact_copies(spark, documents(spark, rows), "").collect()
+    assert Counter((r["doc_id"], r["text"].split()[0]) for r in left) == Counter([(5, "same"), (None, "no"), (3, "twin"), (9, "only")])
+
+
+def test_near_copies_go_row_by_row(spark):
+    text = lambda name, last: " ".join([*(f"{name}{n}" for n in range(60)), last])
+    rows = [(9, text("a", "x")), (9, text("b", "x")), (4, text("a", "y")), (None, text("c", "x")), (None, text("c", "y")), (2, text("d", "x")), (2, text("d", "y"))]
+    left = stages.drop_near_copies(spark, documents(spark, rows), "").collect()
+    assert Counter((r["doc_id"], r["text"][0]) for r in left) == Counter([(9, "b"), (4, "a"), (None, "c"), (2, "d")])
+
+
 def test_packing_keeps_large_ids_beside_null(spark):
     rows = [(None, "no id"), ((1 << 60) + 1, "large"), (7, "seven"), (7, "seven")]
     pieces = stages.pack(spark, documents(spark, rows).drop("row_key"), "").collect()
