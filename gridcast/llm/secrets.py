@@ -29,8 +29,10 @@ ALLOWED = (
 )
 
 WINDOW = 24
-# Character classes: alphabet, and the bits that the best window must reach.
+# Character classes: alphabet, and the bits that the best window must reach.  Hex digits count in
+# either case, and windows of them alone belong to the hex class, whatever stands around them.
 HEX_CLASS = ("0123456789abcdef", 3.1)
+HEX_RUN = rf"[0-9A-Fa-f]{{{WINDOW},}}"
 BASE64_CLASS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.9)
 
 
@@ -73,6 +75,16 @@ def window_entropy(codes: Column, classes: int, window: int = WINDOW) -> Column:
     return F.aggregate(moves, start, step, lambda s: F.lit(math.log2(window)) - s["least"] / window)
 
 
+def looks_random(text: Column) -> Column:
+    """Whether a window of ``text`` has the entropy of random characters of its class."""
+    runs = F.regexp_extract_all(text, F.lit(HEX_RUN), F.lit(0))
+    random_hex = F.exists(
+        runs,
+        lambda run: run.rlike("[0-9]") & run.rlike("[A-Fa-f]") & (window_entropy(character_codes(F.lower(run), HEX_CLASS[0]), len(HEX_CLASS[0])) >= HEX_CLASS[1]),
+    )
+    return random_hex | (window_entropy(character_codes(text, BASE64_CLASS[0]), len(BASE64_CLASS[0])) >= BASE64_CLASS[1])
+
+
 def _matches(text: Column, kind: str) -> Column:
     """An array with each match of the kind's pattern and the length of the text between it and the one before."""
     found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
@@ -96,8 +108,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     * ``assign``: a credential name, ``:`` or ``=``, and a value of 8 or more characters;
     * ``access``: an access key id; ``hex``: 32 or more hex digits;
     * ``entropy``: a string of 24 or more key characters with a window whose
-      entropy is that of random characters of its class (hex digits or
-      base64), unless ``ALLOWED`` lists it or one of the patterns above
+      entropy is that of random characters of its class (hex digits in
+      either case, or base64), unless ``ALLOWED`` lists it or one of the patterns above
       already covers part of it.
 
     A NULL or empty text has no secrets.  Rows that repeat an id stay apart.
@@ -109,17 +121,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ).select("row", "doc_id", F.posexplode_outer(F.concat(*[_matches(F.col("text"), k) for k in KINDS])).alias("place", "m")).select(
         "row", "doc_id", "place", F.col("m.kind").alias("kind"), F.col("m.gap").alias("gap"), F.col("m.match").alias("match")
     )
-    is_hex = F.col("match").rlike("^[0-9a-f]+$")
-    hexes, codes = (character_codes(F.col("match"), alphabet) for alphabet, _ in (HEX_CLASS, BASE64_CLASS))
-    random = F.when(is_hex, window_entropy(hexes, len(HEX_CLASS[0])) >= HEX_CLASS[1]).otherwise(
-        window_entropy(codes, len(BASE64_CLASS[0])) >= BASE64_CLASS[1]
-    )
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | F.col("match").rlike(pattern)
     real = (
         F.when(F.col("kind") == "assign", F.length(F.regexp_extract("match", ASSIGN, 2)) >= ASSIGN_LENGTH)
-        .when(F.col("kind") == "entropy", F.when(allowed, False).otherwise(random))
+        .when(F.col("kind") == "entropy", F.when(allowed, False).otherwise(looks_random(F.col("match"))))
         .otherwise(F.col("kind").isNotNull())
     )
     in_text = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
