@@ -34,7 +34,9 @@ def write_archive(
     Of pages with equal payloads the one with the largest id is a
     ``response``; the others are ``revisit`` records that refer to it and
     have no bytes of their own.  A NULL html is an empty payload, a NULL url
-    an empty one.  Rows must not repeat an id.
+    an empty one.  Rows that repeat an id have a record each, and one of them
+    at most is the response.  A page without an id is a response only if no
+    page with an id has its payload; its record is named by a row number.
     """
     rows = pages.select(
         F.col(id_col).alias("page_id"),
@@ -47,24 +49,29 @@ def write_archive(
         F.unhex(F.sha2("payload", 256)).alias("payload_key"),
         base32_sha1(F.col("payload")).alias("sha1"),
         F.octet_length("payload").cast("long").alias("bytes"),
+        F.monotonically_increasing_id().alias("row"),
     ).checkpoint()
-    responses = named.groupBy("payload_key").agg(F.max("page_id").alias("response_id"))
-    typed = named.join(responses, "payload_key").withColumn("revisit", F.col("page_id") != F.col("response_id"))
+    # NULL is the smallest id here.
+    responses = named.groupBy("payload_key").agg(F.max(F.struct("page_id", "row")).alias("response"))
+    typed = named.join(responses, "payload_key").withColumn("revisit", F.col("row") != F.col("response.row"))
 
     def line(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{name}: "), F.lit(value) if isinstance(value, str) else value, F.lit("\r\n"))
 
-    uri = lambda column: F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
+    def uri(page_id: str, row: str) -> Column:
+        page = F.concat(F.lit("page:"), F.col(page_id).cast("string"))
+        return F.concat(F.lit("<urn:"), F.coalesce(page, F.concat(F.lit("row:"), F.col(row).cast("string"))), F.lit(">"))
+
     length = F.when(F.col("revisit"), F.lit(0)).otherwise(F.col("bytes") + len(HTTP_HEAD))
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
-        line("WARC-Record-ID", uri("page_id")),
+        line("WARC-Record-ID", uri("page_id", "row")),
         line("WARC-Date", date),
         line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.when(F.col("revisit"), F.concat(
-            line("WARC-Refers-To", uri("response_id")),
+            line("WARC-Refers-To", uri("response.page_id", "response.row")),
             line("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         )).otherwise(""),
         line("Content-Type", "application/http; msgtype=response"),
@@ -72,10 +79,9 @@ def write_archive(
         F.lit("\r\n"),
     )
     typed.select(header.alias("header"), "payload_key").write.parquet(f"{folder}/records")
-    revisits = typed.where("revisit").select("page_id")
-    rows.join(revisits, "page_id", "left_anti").select(
-        F.unhex(F.sha2("payload", 256)).alias("payload_key"), "payload"
-    ).write.parquet(f"{folder}/payloads")
+    rows.select(F.unhex(F.sha2("payload", 256)).alias("payload_key"), "payload").dropDuplicates(["payload_key"]).write.parquet(
+        f"{folder}/payloads"
+    )
 
 
 def _verified(payloads: DataFrame) -> DataFrame:
@@ -90,6 +96,12 @@ def _field(name: str) -> Column:
     return F.regexp_extract("header", rf"\r\n{name}: ([^\r\n]*)\r\n", 1)
 
 
+def _page(name: str) -> Column:
+    """The page id in a header field; NULL if the field is missing or names a page without an id."""
+    found = F.regexp_extract(_field(name), r"^<urn:page:(-?\d+)>$", 1)
+    return F.when(found != "", found).cast("long")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record: ``page_id, url, record_type, refers_to, payload_bytes, payload_digest``.
 
@@ -99,15 +111,13 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     stored = _verified(spark.read.parquet(f"{folder}/payloads")).select(
         "payload_key", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")
     )
-    page = lambda name: F.regexp_extract(_field(name), r"^<urn:page:(-?\d+)>$", 1)
-    refers = page("WARC-Refers-To")
     found = spark.read.parquet(f"{folder}/records").join(stored, "payload_key", "left")
     named = _field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), F.col("payload_digest"))
     return found.select(
-        page("WARC-Record-ID").cast("long").alias("page_id"),
+        _page("WARC-Record-ID").alias("page_id"),
         _field("WARC-Target-URI").alias("url"),
         _field("WARC-Type").alias("record_type"),
-        F.when(refers != "", refers).cast("long").alias("refers_to"),
+        _page("WARC-Refers-To").alias("refers_to"),
         "payload_bytes",
         F.when(named, F.col("payload_digest")).otherwise(F.raise_error(F.lit("a record's payload is missing or has another digest"))).alias("payload_digest"),
     )
@@ -120,7 +130,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     end = F.encode(F.lit("\r\n\r\n"), "UTF-8")
     block = F.concat(F.encode(F.lit(HTTP_HEAD), "UTF-8"), F.col("payload"))
     return found.select(
-        F.regexp_extract("header", r"\r\nWARC-Record-ID: <urn:page:(-?\d+)>", 1).cast("long").alias("page_id"),
+        _page("WARC-Record-ID").alias("page_id"),
         F.when(_field("WARC-Type") == "revisit", F.concat(head, end)).otherwise(F.concat(head, block, end)).alias("record"),
         "payload",
     )
