@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import exact_dedup, language, mixing, packing, quality, secrets, shingle_join, token_store, vector_dedup, web_archive
+from gridcast.llm import conversations, exact_dedup, language, mixing, packing, quality, secrets, shingle_join, token_store, vector_dedup, web_archive
 from gridcast.llm.storage import new_folder, table
 from gridcast.llm.tokens import default_tokenizer
 
@@ -100,3 +100,12 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, Jaccard similarity 0.9."""
     return shingle_join.link_documents(table(spark, folder, "documents"), width=3, percent=90)
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation of ``turns``, its cheapest repair, and a digest of the repaired text."""
+    repaired = conversations.repair(turns)
+    digests = conversations.text_digests(repaired.turns).withColumnRenamed("conv_id", "of")
+    return repaired.report.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        *repaired.report.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    )
