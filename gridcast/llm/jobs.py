@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import conversations, exact_dedup, language, mixing, packing, quality, secrets, shingle_join, token_store, vector_dedup, web_archive
+from gridcast.llm import conversations, exact_dedup, hard_negatives, language, mixing, packing, quality, secrets, shingle_join, token_store, vector_dedup, web_archive
 from gridcast.llm.storage import new_folder, table
 from gridcast.llm.tokens import default_tokenizer
 
@@ -109,3 +109,9 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
     return repaired.report.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
         *repaired.report.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
     )
+
+
+def contrastive_negatives(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five closest positives of every hundredth vector; scores are whole numbers."""
+    found = hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
