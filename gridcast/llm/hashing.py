@@ -45,6 +45,20 @@ def grouped(texts: Sequence[bytes], size: int = SLICE) -> Iterator[tuple[int, Se
         yield first, texts[first:]
 
 
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which ``span_hashes`` reads the hash of any part of ``data`` (bytes)."""
+    power, inverse = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, dtype=U64)
+    np.cumsum((data.astype(U64) + U64(1)) * power[: len(data)], out=sums[1:])
+    return sums, inverse
+
+
+def span_hashes(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its stop, the same wherever they stand."""
+    at, inverse = sums
+    return mix((at[stops] - at[starts]) * inverse[: len(at)][starts])
+
+
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word (run without ASCII white space) of ``texts``, and the words in each text.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import conversations, exact_dedup, hard_negatives, language, mixing, packing, quality, secrets, shingle_join, token_store, vector_dedup, web_archive
+from gridcast.llm import conversations, exact_dedup, hard_negatives, language, mixing, packing, quality, repeated_passages, secrets, shingle_join, token_store, vector_dedup, web_archive
 from gridcast.llm.storage import new_folder, table
 from gridcast.llm.tokens import default_tokenizer
 
@@ -115,3 +115,8 @@ def contrastive_negatives(vectors: DataFrame) -> DataFrame:
     """Ten hard negatives for each of the five closest positives of every hundredth vector; scores are whole numbers."""
     found = hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
     return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte passages that an earlier one has."""
+    return repeated_passages.remove_repeats(table(spark, folder, "documents"), length=50).drop("kept")
