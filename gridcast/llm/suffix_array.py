@@ -11,6 +11,8 @@ from __future__ import annotations
 import numpy as np
 
 U64 = np.uint64
+# Past the end of every text.
+END = 1 << 62
 
 
 def small_kind(text: np.ndarray) -> np.ndarray:
@@ -31,11 +33,15 @@ def induce(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray) -> np.ndar
     given = np.searchsorted(text[leftmost], np.arange(257))
     bytes_used = np.flatnonzero(ends > heads).tolist()
 
+    # The byte before each suffix, 256 more if the suffix from there is of the small kind; 512 at the start of the text.
+    ahead = np.append(512, text + 256 * small.astype(np.int16)).astype(np.int16)
+
     def before(found: np.ndarray, kind: bool) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
         """The suffixes one byte longer that are of ``kind``, by first byte, and the place of each byte's."""
-        longer = found[found > 0] - 1
-        longer = longer[small[longer] == kind]
-        first = text[longer]
+        first = ahead[found]
+        fits = np.flatnonzero(first >> 8 == kind)
+        longer = found[fits] - 1
+        first = first[fits].astype(np.uint8)
         counts = np.bincount(first, minlength=256)
         stops = np.cumsum(counts)
         return longer[np.argsort(first, kind="stable")], [(b, stops[b] - counts[b], stops[b]) for b in np.flatnonzero(counts).tolist()]
@@ -98,14 +104,24 @@ def common_prefix(words: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndar
     return found
 
 
-def _order_names(names: np.ndarray, blocks: int, enough: int) -> np.ndarray:
-    """The order of block suffixes, given names in the order of their first ``blocks`` blocks."""
-    if blocks >= enough or names.max(initial=0) + 1 == len(names):
-        return np.argsort(names, kind="stable")
-    after = np.zeros(len(names), dtype=U64)
-    after[:-blocks] = names[blocks:] + 1
-    _, longer = np.unique((names.astype(U64) << U64(32)) | after, return_inverse=True)
-    return _order_names(longer, 2 * blocks, enough)
+def _order_blocks(ranks: np.ndarray, starts: np.ndarray, blocks: int, depth: int) -> np.ndarray:
+    """The order of the suffixes at ``starts``, given how many are less than each in their first ``blocks`` blocks.
+
+    Those that tie are ranked by twice as many blocks, unless these blocks
+    already reach over ``depth`` bytes, and so on until no tie is left.
+    """
+    place = np.arange(len(ranks))
+    reach = np.append(starts, END)[np.minimum(place + blocks, len(ranks))] - starts
+    tied = np.flatnonzero((np.bincount(ranks)[ranks] > 1) & (reach < depth))
+    if not len(tied):
+        return np.argsort(ranks)
+    both = (ranks[tied] << 32) | ranks[tied + blocks]
+    order = np.argsort(both)
+    both = both[order]
+    first = lambda values: np.maximum.accumulate(np.where(np.append(True, values[1:] != values[:-1]), place[: len(values)], 0))
+    ranks = ranks.copy()
+    ranks[tied[order]] = (both >> 32) + first(both) - first(both >> 32)
+    return _order_blocks(ranks, starts, 2 * blocks, depth)
 
 
 def suffix_array(text: np.ndarray, words: np.ndarray, depth: int | None = None) -> np.ndarray:
@@ -126,8 +142,6 @@ def suffix_array(text: np.ndarray, words: np.ndarray, depth: int | None = None)
     a, b = blocks[:-1], blocks[1:]
     size = np.where(length[a] == length[b], length[a], 0)
     new = (size == 0) | (common_prefix(words, a, b, size) < size)
-    names = np.zeros(len(text), dtype=np.int64)
-    names[blocks] = np.append(0, np.cumsum(new))
-    # Blocks start at least two bytes apart.
-    enough = len(starts) if depth is None else depth // 2 + 1
-    return induce(text, small, starts[_order_names(names[starts], 1, enough)])
+    ranks = np.zeros(len(text), dtype=np.int64)
+    ranks[blocks[1:]] = np.maximum.accumulate(np.where(new, np.arange(1, len(blocks)), 0))
+    return induce(text, small, starts[_order_blocks(ranks[starts], starts, 1, depth or END - len(text))])
