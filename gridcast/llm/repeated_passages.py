@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.hashing import SLICE, U64, grouped, mix, running_sums, span_hashes
-from gridcast.llm.storage import Steps
+from gridcast.llm.storage import Steps, stored
 from gridcast.llm.suffix_array import common_prefix, eight_bytes, suffix_array
 
 GRAM = 20
@@ -28,7 +28,7 @@ GRAM = 20
 MOST_PASSAGES = 64
 # Bytes of text for each shard of hashes, and of pieces for each suffix array.
 HASHED_BYTES = 1 << 25
-SORTED_BYTES = 1 << 21
+SORTED_BYTES = 1 << 19
 # A least hash with more distinct pieces than this has them compared passage by passage, without a common task.
 MOST_PIECES = 10_000
 LAST_ID = (1 << 63) - 1
@@ -179,9 +179,10 @@ def shared_keys(docs: DataFrame, length: int, shards: int) -> DataFrame:
 
 
 def cut_pieces(docs: DataFrame, length: int) -> DataFrame:
-    """``key, content, id, mark, start, passages, text`` of the pieces whose key is among the document's ``keys``.
+    """``key, content, id, mark, start, passages, once, text`` of the pieces whose key is among the document's ``keys``.
 
-    Of the pieces of a batch with the same content only the one with the smallest id has its text.
+    Of the pieces of a batch with the same content only the one with the
+    smallest id has its text; ``once`` says that there is no other.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,22 +195,29 @@ def cut_pieces(docs: DataFrame, length: int) -> DataFrame:
             wanted = np.isin(in_text(pieces.key, pieces.text), in_text(keys.flatten().to_numpy().view(U64), mine))
             text, start, passages, key, content = (c[wanted] for c in pieces)
             order = np.lexsort((ids[text], content, key))
-            text, start, passages, key, content = (c[order] for c in (text, start, passages, key, content))
-            new = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]))[: len(key)]
-            bodies = [texts[t][s : s + p + length - 1] if n else None for t, s, p, n in zip(text.tolist(), start.tolist(), passages.tolist(), new.tolist())]
+            first = np.flatnonzero(np.append(True, (np.diff(key[order]) != 0) | (np.diff(content[order]) != 0))[: len(key)])
+            has_text, once = np.zeros((2, len(key)), dtype=bool)
+            has_text[order[first]] = True
+            once[order[first]] = np.diff(first, append=len(key)) == 1
+            bodies = [texts[t][s : s + p + length - 1] if h else None for t, s, p, h in zip(text.tolist(), start.tolist(), passages.tolist(), has_text.tolist())]
             yield _batch(
-                "key content id mark start passages text",
-                key.view(np.int64), content.view(np.int64), ids[text], batch.column("mark").to_numpy()[text], start, passages, pa.array(bodies, pa.binary()),
+                "key content id mark start passages once text",
+                key.view(np.int64), content.view(np.int64), ids[text], batch.column("mark").to_numpy()[text], start, passages, once, pa.array(bodies, pa.binary()),
             )
 
-    return docs.mapInArrow(cut, "key long, content long, id long, mark long, start long, passages long, text binary")
+    return docs.mapInArrow(cut, "key long, content long, id long, mark long, start long, passages long, once boolean, text binary")
 
 
 def first_ids(pieces: pa.Table, length: int) -> pa.Table:
-    """``key, content, offset, passages, first_id``: the smallest id with each passage, by the suffix array of all pieces."""
-    key, content, ids = (pieces.column(c).to_numpy() for c in ("key", "content", "id"))
+    """``key, content, offset, passages, first_id``: the smallest id with each passage, by the suffix array of all pieces.
+
+    Passages that only one document has are left out.
+    """
+    key, content, ids, once = (pieces.column(c).to_numpy() for c in ("key", "content", "id", "once"))
     order = np.lexsort((ids, content, key))
-    order = order[np.append(True, (np.diff(key[order]) != 0) | (np.diff(content[order]) != 0))]
+    distinct = np.flatnonzero(np.append(True, (np.diff(key[order]) != 0) | (np.diff(content[order]) != 0)))
+    alone = (np.diff(distinct, append=len(order)) == 1) & once[order[distinct]]
+    order = order[distinct]
     key, content, ids = key[order], content[order], ids[order]
     bodies = pieces.column("text").take(pa.array(order)).to_pylist()
     text = np.frombuffer(b"\0".join(bodies) + b"\0", dtype=np.uint8)
@@ -229,27 +237,34 @@ def first_ids(pieces: pa.Table, length: int) -> pa.Table:
     first[passages] = np.repeat(least, np.diff(groups, append=len(passages)))
     places = np.flatnonzero(is_passage)
     new = np.append(True, (np.diff(first[places]) != 0) | (np.diff(piece[places]) != 0))
+    runs = np.diff(np.flatnonzero(new), append=len(places))
     at = places[new]
+    told = ~alone[piece[at]] | (first[at] < ids[piece[at]])
+    at, runs = at[told], runs[told]
     return pa.table(
         {
             "key": key[piece[at]],
             "content": content[piece[at]],
             "offset": at - starts[piece[at]],
-            "passages": np.diff(np.flatnonzero(new), append=len(places)),
+            "passages": runs,
             "first_id": first[at],
         }
     )
 
 
 def _compare_pieces(pieces: DataFrame, length: int) -> DataFrame:
-    """The smallest id with each passage of ``pieces``, which have their text."""
+    """The smallest id with each passage of ``pieces``, which have their text.
+
+    The frequent keys are written first: while they are few, joins with them don't shuffle the pieces.
+    """
     schema = "key long, content long, offset long, passages long, first_id long"
-    frequent = pieces.groupBy(F.col("key").alias("frequent")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_PIECES).drop("n")
+    counts = pieces.groupBy(F.col("key").alias("frequent")).agg(F.count(F.lit(1)).alias("n"))
+    frequent = stored(counts.where(F.col("n") > MOST_PIECES).drop("n"), "frequent_hashes")
     match = F.col("key") == F.col("frequent")
     size = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("key"), F.lit(size // SORTED_BYTES + 1))
     sorted_together = (
-        pieces.join(frequent, match, "left_anti").select("key", "content", "id", "text", shard.alias("shard")).groupBy("shard").applyInArrow(lambda t: first_ids(t, length), schema)
+        pieces.join(frequent, match, "left_anti").select("key", "content", "id", "once", "text", shard.alias("shard")).groupBy("shard").applyInArrow(lambda t: first_ids(t, length), schema)
     )
     single = pieces.join(frequent, match, "left_semi").select(
         "key", "content", "id", "text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passages") - 1)).alias("offset")
@@ -275,20 +290,27 @@ def mark_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     ).withColumn("mark", F.xxhash64("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    keys = steps.write(shared_keys(texts, length, size // HASHED_BYTES + 1).groupBy("id").agg(F.collect_set("key").alias("keys")), "shared_hashes")
+    named = steps.write(texts.select("id", "mark", F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("same")), "text_digests")
+    size = named.agg(F.sum("size")).first()[0] or 0
+    # Every passage of a whole copy is repeated: only its first document is searched.
+    originals = named.groupBy("same").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    copies = steps.write(named.join(originals, "same").where("first_id < id").select("id", "mark", "size").distinct(), "whole_copies")
+    others = named.join(copies, ["id", "mark"], "left_anti").select("id").distinct()
+    keys = shared_keys(texts, length, size // HASHED_BYTES + 1).groupBy("id").agg(F.collect_set("key").alias("keys"))
+    keys = steps.write(keys.join(others, "id", "left_semi"), "shared_hashes")
     pieces = steps.write(cut_pieces(texts.join(keys, "id").select("id", "mark", "text", "keys"), length), "shared_pieces")
-    steps.remove("shared_hashes")
+    steps.remove("shared_hashes", "text_digests")
     first = steps.write(_compare_pieces(pieces.where("text IS NOT NULL"), length), "first_documents")
+    found = pieces.select("key", "content", "id", "mark", "start").join(first, ["key", "content"]).where("first_id < id")
+    whole = copies.where(F.col("size") >= length).select("id", "mark", F.lit(0).cast("long").alias("start"), (F.col("size") - length + 1).alias("passages"))
     spans = (
-        pieces.select("key", "content", "id", "mark", "start")
-        .join(first, ["key", "content"])
-        .where("first_id < id")
+        found.select("id", "mark", (F.col("start") + F.col("offset")).alias("start"), "passages")
+        .union(whole)
         .groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark"))
-        .agg(F.collect_list(F.struct((F.col("start") + F.col("offset")).alias("start"), "passages")).alias("spans"))
+        .agg(F.collect_list(F.struct("start", "passages")).alias("spans"))
     )
     spans = steps.write(spans, "repeated_spans")
-    steps.remove("shared_pieces", "first_documents")
+    steps.remove("shared_pieces", "first_documents", "whole_copies")
     return texts.join(spans, (F.col("id") == F.col("of_id")) & (F.col("mark") == F.col("of_mark")), "left").select("doc_id", "text", "spans")
 
 
