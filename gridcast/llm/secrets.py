@@ -24,7 +24,7 @@ ALLOWED = (
     r"^[^0-9]*$",  # no digit: words
     r"^[^A-Za-z]*$",  # no letter: numbers and rules
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    r"^[-/_=]*([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([-/_=]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[-/_=]*$",  # paths and slugs
+    r"^(?!.*([0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]|[A-Z]{2}[a-z]|[+]))",  # paths and slugs: words and numbers apart
     r"EXAMPLE",  # documentation keys
 )
 
@@ -51,14 +51,11 @@ def window_entropy(codes: Column, classes: int, window: int = WINDOW) -> Column:
     give minus infinity.
     """
     weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    moves = F.transform(
-        codes,
-        lambda code, i: F.struct(
-            code.alias("enters"), F.when(i >= window, F.get(codes, i - window)).otherwise(F.lit(-1)).alias("leaves"), i.alias("i")
-        ),
-    )
+    leaving = F.concat(F.array_repeat(F.lit(-1), window), codes)
+    # ``leaving`` is the longer one: its last codes never leave a window.
+    moves = F.zip_with(codes, F.slice(leaving, 1, F.size(codes)), lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves")))
     start = F.struct(
-        F.array_repeat(F.lit(0), classes + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(math.inf).alias("least")
+        F.array_repeat(F.lit(0), classes + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(math.inf).alias("least"), F.lit(1).alias("seen")
     )
 
     def step(state: Column, move: Column) -> Column:
@@ -69,8 +66,8 @@ def window_entropy(codes: Column, classes: int, window: int = WINDOW) -> Column:
         change = change - F.when(leaves >= 0, F.get(weight, fewer) - F.get(weight, fewer - 1)).otherwise(0.0)
         total = F.when(enters == leaves, state["total"]).otherwise(state["total"] + change)
         counts = F.transform(state["counts"], lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int"))
-        least = F.when(move["i"] >= window - 1, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+        least = F.when(state["seen"] >= window, F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"), (state["seen"] + 1).alias("seen"))
 
     return F.aggregate(moves, start, step, lambda s: F.lit(math.log2(window)) - s["least"] / window)
 
