@@ -82,6 +82,12 @@ def weekly_stats_from_resolved(resolved: DataFrame) -> DataFrame:
     return to_weekly_stats(current_versions(resolved))
 
 
+def kept_columns(resolved: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``player_id, season, week`` and further feed ``columns`` of resolved player-weeks, conflicting keys left out."""
+    key = [F.col("player_id"), F.col("season").cast("bigint").alias("season"), F.col("week").cast("bigint").alias("week")]
+    return current_versions(resolved).select(*key, *columns)
+
+
 def player_week_conflicts(resolved: DataFrame) -> DataFrame:
     """Quarantined player-weeks whose latest versions disagree."""
     return conflicting_keys(resolved, PLAYER_WEEK_KEY, "updated_at").select(

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.errors import ContractError
-from gridcast.functions.columns import nan_to_null
-from gridcast.operators import contracts, player_week, stats
+from gridcast.operators import contracts, player_week
 from gridcast.plans.common import feed, workspace_for
 from gridcast.plans.ingest import (
     PLAYER_WEEK_SQL_CTES,
@@ -83,16 +82,9 @@ def reconcile_points(spark: SparkSession, feed_dir: str, workspace: Workspace |
     With ``strict`` the job raises after reporting when the check fails.
     """
     ws = workspace_for(spark, feed_dir, workspace)
-    pw = normalize_player_week(spark, feed_dir, ws)
-    raw = feed(spark, feed_dir, "player_stat_feed")
-    current = stats.resolve_player_weeks(raw).where(~F.col("_conflict")).select(
-        "player_id",
-        F.col("season").cast("bigint").alias("season"),
-        F.col("week").cast("bigint").alias("week"),
-        nan_to_null("fantasy_points_ppr").alias("fantasy_points_ppr"),
-    )
+    pw = normalize_player_week(spark, feed_dir, ws, beside={"published_points": ["fantasy_points_ppr"]})
     joined = pw.select("player_id", "season", "week", "fantasy_points").join(
-        current, ["player_id", "season", "week"], "inner"
+        ws.read_run("published_points"), ["player_id", "season", "week"]
     )
     gap = F.abs(F.col("fantasy_points") - F.col("fantasy_points_ppr"))
     report = joined.agg(

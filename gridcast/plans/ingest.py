@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +85,7 @@ def ingest_weekly_stats(
     feed_dir: str,
     workspace: Workspace | None = None,
     seasons: Iterable[int] | None = None,
+    beside: Mapping[str, Sequence[str]] = {},
 ) -> DataFrame:
     """The typed weekly_stats table from the stat feed; written as ``weekly_stats``.
 
@@ -93,10 +94,13 @@ def ingest_weekly_stats(
     disagree are written to ``weekly_stats_conflicts`` and left out.  With
     ``seasons`` only those seasons are read and written; the current table
     then takes them from this run and every other season from earlier runs.
+
+    ``beside`` names tables to write with further feed columns of the kept
+    versions, so that a job that needs them reads the feed only once.
     """
     ws = workspace_for(spark, feed_dir, workspace)
     raw = feed(spark, feed_dir, "player_stat_feed")
-    contracts.require_columns(raw, stats.REQUIRED_FEED_COLUMNS, "player_stat_feed")
+    contracts.require_columns(raw, [*stats.REQUIRED_FEED_COLUMNS, *(c for columns in beside.values() for c in columns)], "player_stat_feed")
     covers = EVERY_SEASON if seasons is None else sorted({int(s) for s in seasons})
     if seasons is not None:
         raw = raw.where(F.col("season").isin(covers))
@@ -104,6 +108,8 @@ def ingest_weekly_stats(
     try:
         ws.write(stats.player_week_conflicts(resolved), "weekly_stats_conflicts")
         weekly = ws.write(stats.weekly_stats_from_resolved(resolved), "weekly_stats", ("season",), covers)
+        for table, columns in beside.items():
+            ws.write(stats.kept_columns(resolved, columns), table, ("season",), covers)
     finally:
         resolved.unpersist()
     return weekly
@@ -131,16 +137,18 @@ def normalize(
     return player_week.mark_orphans(enriched).withColumn("fantasy_points", weighted_sum(rules))
 
 
-def normalize_player_week(spark: SparkSession, feed_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def normalize_player_week(
+    spark: SparkSession, feed_dir: str, workspace: Workspace | None = None, beside: Mapping[str, Sequence[str]] = {}
+) -> DataFrame:
     """Scored player-week table from the feeds; written as ``player_week``.
 
-    Runs ``ingest_players`` and ``ingest_weekly_stats`` in the same run,
+    Runs ``ingest_players`` and ``ingest_weekly_stats`` (with ``beside``) in the same run,
     quarantines orphan keys (no named player that season) with their row
     count in ``orphan_keys``, and writes the remaining rows by season.
     """
     ws = workspace_for(spark, feed_dir, workspace)
     players = ingest_players(spark, feed_dir, ws)
-    weekly = ingest_weekly_stats(spark, feed_dir, ws)
+    weekly = ingest_weekly_stats(spark, feed_dir, ws, beside=beside)
     return player_week_from(ws, weekly, players)
 
 
