@@ -48,8 +48,6 @@ DRAFT_ADP_CONTRACT = [
     ("adp_position_rank", "bigint"),
 ]
 
-STAT_COLUMNS = [name for name, _ in WEEKLY_STATS_CONTRACT[3:]]
-
 # Full PPR offensive scoring: stat column -> points per unit.
 FULL_PPR = {
     "pass_yds": 0.04,
@@ -171,6 +169,14 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["position", "team"]
 FEATURE_COLUMNS = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
+# Inputs beyond a player's own form, and the feature lists that are compared.
+MATCHUP_FEATURES = ["opponent_allowed_avg", "age", "experience"]
+FEATURE_SETS = {
+    "form": ["trailing_3g_avg", "trailing_5g_avg", "season_to_date_avg", "position"],
+    "all": FEATURE_COLUMNS,
+    "all_and_matchup": FEATURE_COLUMNS + MATCHUP_FEATURES,
+}
+
 # Default season split for hold-out evaluation.
 TRAIN_SEASONS = (2019, 2020, 2021, 2022)
 VALIDATION_SEASON = 2023
@@ -182,6 +188,3 @@ LEARNING_RATE = 0.05
 SEED = 42
 PATIENCE = 50
 LEARNING_CURVE_ROUNDS = 300
-
-# Identifier of the team pseudo-player that carries team-credited plays.
-TEAM_PSEUDO_PLAYER = "00-0000000"

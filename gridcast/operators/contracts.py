@@ -52,6 +52,51 @@ def conform_schema(df: DataFrame, contract: Contract, table: str) -> DataFrame:
     return df.select(*selected, *extras)
 
 
+def lossless(df: DataFrame, contract: Contract, table: str) -> DataFrame:
+    """The contract's columns in their types; NULL stays, and a value that does not fit its type fails the job.
+
+    Missing columns fail at once, named and sorted.
+    """
+    require_columns(df, [name for name, _ in contract], table)
+    own = dict(df.dtypes)
+    selected = []
+    for name, kind in contract:
+        value, given = F.col(name).try_cast(kind), F.col(name)
+        problem = F.concat(F.lit(f"{table}.{name} does not fit {kind}: "), given.cast("string"))
+        selected.append(F.when(given.eqNullSafe(value.try_cast(own[name])), value).otherwise(F.raise_error(problem).cast(kind)).alias(name))
+    return df.select(*selected)
+
+
+def audit_table(df: DataFrame, contract: Contract, table: str, key: Sequence[str], known: DataFrame) -> DataFrame:
+    """One row on how ``df`` keeps its contract, from one pass over it.
+
+    ``table_name, row_count, repeated_keys`` (distinct keys of several rows),
+    ``required_nulls`` (in the id, the first column of ``key``, and whole-number
+    columns), ``missing_values`` (NULL in other contract columns),
+    ``orphan_keys`` (distinct id and season that ``known`` lacks), ``passed``.
+    Rows are counted per key before the shuffle, so no key fills a task.
+    """
+    required = [name for name, kind in contract if kind in INTEGER_TYPES or name == key[0]]
+    others = [name for name, _ in contract if name not in required]
+    nulls = lambda names: F.sum(sum((F.col(c).isNull().cast("long") for c in names), F.lit(0).cast("long")))
+    entity = list(key[:2])
+    per_key = lossless(df, contract, table).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"), nulls(required).alias("_required"), nulls(others).alias("_missing")
+    )
+    per_entity = per_key.groupBy(*entity).agg(
+        F.sum("_rows").alias("_rows"), F.count_if(F.col("_rows") > 1).alias("_repeated"),
+        F.sum("_required").alias("_required"), F.sum("_missing").alias("_missing"),
+    )
+    matched = per_entity.join(known.select(*entity).distinct().withColumn("_known", F.lit(True)), entity, "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return matched.agg(
+        total("_rows").alias("row_count"), total("_repeated").alias("repeated_keys"), total("_required").alias("required_nulls"),
+        total("_missing").alias("missing_values"), F.count_if(F.col("_known").isNull()).alias("orphan_keys"),
+    ).select(
+        F.lit(table).alias("table_name"), "*", ((F.col("repeated_keys") == 0) & (F.col("required_nulls") == 0)).alias("passed")
+    )
+
+
 def duplicate_keys(dim: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that occur in two or more rows of ``dim``, with ``row_count``; NULL keys are ignored.
 

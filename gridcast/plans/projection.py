@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast import football
-from gridcast.operators import features, recent_form, roster
+from gridcast.operators import board, features, recent_form, roster
 from gridcast.plans.common import feed, workspace_for
-from gridcast.plans.ingest import ingest_players, ingest_weekly_stats, player_week_from
-from gridcast.plans.scoring import build_draft_adp, defense_points, kicker_points
+from gridcast.plans.ingest import PLAYER_WEEK_SQL_CTES, ingest_players, ingest_weekly_stats, player_week_from, with_ctes
+from gridcast.plans.scoring import DEFENSE_POINTS_SQL, KICKER_POINTS_SQL, build_draft_adp, defense_points, kicker_points
 from gridcast.sources.tables import EVERY_SEASON, Workspace
 
 DRAFT_POSITIONS = ["QB", "RB", "WR", "TE", "K"]
@@ -91,3 +91,78 @@ def draft_value_report(spark: SparkSession, feed_dir: str, workspace: Workspace
     return rank_draft_value(
         players.join(listed, ["player_id", "season"], "left"), totals, kicker_points(spark, feed_dir, ws), draft
     )
+
+
+def all_scores(player_week: DataFrame, kicks: DataFrame, defenses: DataFrame) -> DataFrame:
+    """``kind, entity_id, season, week, position, score`` of players, kickers and team defences."""
+    rows = lambda df, kind, entity, position, score: df.select(
+        F.lit(kind).alias("kind"), F.col(entity).alias("entity_id"), "season", "week", position.alias("position"), F.col(score).alias("score")
+    )
+    return (
+        rows(player_week, "player", "player_id", F.when(F.col("position").isin(football.MODEL_POSITIONS), F.col("position")), "fantasy_points")
+        .union(rows(kicks, "kicker", "player_id", F.lit("K"), "kicker_points"))
+        .union(rows(defenses, "defense", "team", F.lit("DST"), "defense_points"))
+    )
+
+
+def upcoming_week_projections(
+    spark: SparkSession, feed_dir: str, workspace: Workspace | None = None, season: int = 2024, week: int = 10
+) -> DataFrame:
+    """Every player, kicker and team defence with a game in the coming week, ranked within league and position.
+
+    Only scores before that week count.  The board is stored per season and
+    week as ``week_board``: a rerun replaces that week's rows and no others.
+    """
+    ws = workspace_for(spark, feed_dir, workspace)
+    players = ingest_players(spark, feed_dir, ws)
+    defenses = defense_points(spark, feed_dir, ws)
+    pw = player_week_from(ws, ingest_weekly_stats(spark, feed_dir, ws), players)
+    scores = all_scores(pw, kicker_points(spark, feed_dir, ws), defenses)
+    kind = F.when(F.col("position") == "K", "kicker").when(F.col("position").isin(football.MODEL_POSITIONS), "player")
+    candidates = (
+        players.where(F.col("season") == season)
+        .select(kind.alias("kind"), F.col("player_id").alias("entity_id"), "position", "team")
+        .where("kind IS NOT NULL")
+        .union(defenses.select(F.lit("defense"), "team", F.lit("DST"), "team").distinct())
+    )
+    games = board.week_games(feed(spark, feed_dir, "schedule_feed"), season, week, football.REGULAR_SEASON)
+    projected = board.project_week(
+        candidates, games, board.current_form(scores, season, week), board.mean_scores(scores, football.TRAIN_SEASONS)
+    )
+    path = ws.table_path("week_board")
+    stored = projected.withColumns({"season": F.lit(season), "week": F.lit(week)})
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season", "week").parquet(path)
+    return read_board(spark, path, season, week)
+
+
+def read_board(spark: SparkSession, path: str, season: int, week: int) -> DataFrame:
+    """The stored projections of one week."""
+    schema = (
+        "entity_id string, game_id string, league string, position string, team string, opponent string, "
+        "projection double, position_rank bigint, season int, week int"
+    )
+    return spark.read.schema(schema).parquet(path).where((F.col("season") == season) & (F.col("week") == week)).drop("season", "week")
+
+
+# Reference SQL (DuckDB) over the feed tables.
+UPCOMING_WEEK_PROJECTIONS_SQL = with_ctes(
+    PLAYER_WEEK_SQL_CTES + f""",
+kicks_scored AS ({KICKER_POINTS_SQL}), defenses_scored AS ({DEFENSE_POINTS_SQL}),
+scores AS (SELECT 'player' AS kind, player_id AS entity_id, season, week, position, fantasy_points AS score FROM player_week
+    UNION ALL SELECT 'kicker', player_id, season, week, 'K', kicker_points FROM kicks_scored
+    UNION ALL SELECT 'defense', team, season, week, 'DST', defense_points FROM defenses_scored),
+earlier AS (SELECT *, row_number() OVER (PARTITION BY kind, entity_id ORDER BY season DESC, week DESC) AS place
+    FROM scores WHERE season < 2024 OR (season = 2024 AND week < 10)),
+form AS (SELECT kind, entity_id, coalesce(avg(score) FILTER (WHERE place <= 3), avg(score) FILTER (WHERE season = 2023)) AS form
+    FROM earlier GROUP BY ALL HAVING count(score) > 0),
+usual AS (SELECT kind, position, avg(score) AS usual FROM scores WHERE season BETWEEN 2019 AND 2022 GROUP BY ALL),
+candidates AS (SELECT CASE WHEN position = 'K' THEN 'kicker' ELSE 'player' END AS kind, player_id AS entity_id, position, team
+    FROM players WHERE season = 2024 AND position IN ('QB', 'RB', 'WR', 'TE', 'K')
+    UNION ALL SELECT DISTINCT 'defense', team, 'DST', team FROM defenses_scored),
+games AS (SELECT DISTINCT ON (game_id) * FROM schedule_feed WHERE game_type = 'REG' AND season = 2024 AND week = 10),
+sides AS (SELECT game_id, league, home_team AS team, away_team AS opponent FROM games
+    UNION ALL SELECT game_id, league, away_team, home_team FROM games)""",
+    """SELECT entity_id, game_id, league, position, team, opponent, coalesce(form, usual) AS projection,
+    CAST(rank() OVER (PARTITION BY league, position ORDER BY round(coalesce(form, usual), 6) DESC) AS BIGINT) AS position_rank
+    FROM candidates JOIN form USING (kind, entity_id) JOIN sides USING (team) LEFT JOIN usual USING (kind, position)""",
+)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.football import PATIENCE
+from gridcast.errors import ContractError
+from gridcast.football import FEATURE_COLUMNS, PATIENCE
 from gridcast.plans import boosting, features, holdout, ingest
 from gridcast.sources.tables import Workspace, new_run_id
 from tests.conftest import data_dir
@@ -86,3 +87,16 @@ def test_validation_errors_are_those_of_the_trained_model(spark, shared):
     mean = sum(r["n"] * r["mae_model"] for r in rows) / summary["validation_rows"]
     assert mean == pytest.approx(summary["validation_mae"])
     assert all(r["rmse_model"] >= r["mae_model"] and r["mae_baseline"] is not None for r in rows)
+
+
+def test_feature_sets_share_rows_and_the_trained_model(spark, shared):
+    folder = data_dir("sf0.001")
+    sets = {"all": FEATURE_COLUMNS, "short": ["trailing_3g_avg", "age"]}
+    found = {r["feature_set"]: r for r in boosting.compare_feature_sets(spark, folder, _ws(spark, shared), sets).collect()}
+    summary = boosting.train_gbt(spark, folder, _ws(spark, shared)).first()
+    assert (found["all"]["features"], found["short"]["features"]) == (8, 2)
+    for column in ("train_rows", "validation_rows"):
+        assert found["all"][column] == found["short"][column] == summary[column]
+    assert (found["all"]["rounds"], found["all"]["validation_mae"]) == (summary["rounds"], pytest.approx(summary["validation_mae"]))
+    with pytest.raises(ContractError, match="height"):
+        boosting.compare_feature_sets(spark, folder, _ws(spark, shared), {"none": ["height"]})
