@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.operators.ranking import rank_sorted
-
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-NULL value of ``column``, ordered by value."""
@@ -41,38 +39,48 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).select("_fv.feature", "_fv.value").where(F.col("value").isNotNull())
 
 
-def rank_within_groups(df: DataFrame, group: str, order: str) -> DataFrame:
-    """Adds ``_rank``: the 0-based place of each row in ``order`` within its ``group``.
-
-    One global sort range-partitions the rows, so a group larger than any
-    task is split across many tasks (see ``ranking.rank_sorted``).
-    """
-    return rank_sorted(df.orderBy(group, order), [group])
-
-
-def exact_quantiles(long: DataFrame, counts: DataFrame, probabilities: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles per feature, from the two ranks around ``p (n - 1)``.
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 100_000) -> DataFrame:
+    """``feature, p, q``: linearly interpolated quantiles of each column's non-NULL values, by selection.
 
-    Only the neighbouring rows of each quantile are read after the
-    distributed ranking, so no task ever holds all values of a feature.
+    A sketch brackets each quantile between two values.  One pass counts the
+    values below the bracket and keeps its nearest neighbours outside; only
+    the few values inside are then sorted, each distinct one once.  The
+    driver holds some numbers for each column and quantile.
     """
-    targets = counts.select(
-        "feature",
-        F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("p"),
-        "count",
-    ).withColumn("_pos", F.col("p") * (F.col("count") - 1)).withColumn(
-        "_lo", F.floor("_pos").cast("bigint")
-    ).withColumn("_hi", F.ceil("_pos").cast("bigint"))
-    ranked = rank_within_groups(long, "feature", "value")
-    wanted = targets.select("feature", F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = ranked.join(F.broadcast(wanted), ["feature", "_rank"]).select("feature", "_rank", "value")
-    lo = picked.select("feature", F.col("_rank").alias("_lo"), F.col("value").alias("_v_lo"))
-    hi = picked.select("feature", F.col("_rank").alias("_hi"), F.col("value").alias("_v_hi"))
-    joined = targets.join(lo, ["feature", "_lo"]).join(hi, ["feature", "_hi"])
-    value = F.when(F.col("_lo") == F.col("_hi"), F.col("_v_lo")).otherwise(
-        (F.col("_hi") - F.col("_pos")) * F.col("_v_lo") + (F.col("_pos") - F.col("_lo")) * F.col("_v_hi")
+    margin = 3 / accuracy
+    ends = [min(max(p + side * margin, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
+    values = {c: F.col(c).cast("double") for c in columns}
+    sketch = df.agg(*[f(v).alias(f"{name}_{c}") for c, v in values.items() for name, f in (("n", F.count), ("q", lambda v: F.percentile_approx(v, ends, accuracy)))]).first()
+    brackets = {(c, p): sketch[f"q_{c}"][2 * k : 2 * k + 2] for c in columns if sketch[f"n_{c}"] for k, p in enumerate(probabilities)}
+    schema = "feature string, p double, value double, n bigint"
+    if not brackets:
+        return df.sparkSession.createDataFrame([], "feature string, p double, q double")
+    around = df.agg(
+        *[
+            F.struct(F.count_if(values[c] < low), F.max(F.when(values[c] < low, values[c])), F.min(F.when(values[c] > high, values[c]))).alias(f"b{k}")
+            for k, ((c, _), (low, high)) in enumerate(brackets.items())
+        ]
+    ).first()
+    cells = F.array(
+        *[
+            F.when((values[c] >= low) & (values[c] <= high), F.struct(F.lit(c).alias("feature"), F.lit(p).alias("p"), values[c].alias("value")))
+            for (c, p), (low, high) in brackets.items()
+        ]
     )
-    return joined.select("feature", "p", value.alias("q"))
+    inside = df.select(F.explode(F.array_compact(cells)).alias("cell")).groupBy("cell.feature", "cell.p", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    places, neighbours = [], []
+    for (c, p), (below, before, after) in zip(brackets, around):
+        place = p * (sketch[f"n_{c}"] - 1)
+        places.append((c, p, place, below - (before is not None)))
+        neighbours += [(c, p, value, 1) for value in (before, after) if value is not None]
+    rows = inside.select("feature", "p", "value", "n").union(df.sparkSession.createDataFrame(neighbours, schema))
+    wanted = df.sparkSession.createDataFrame(places, "feature string, p double, place double, first bigint")
+    upto = Window.partitionBy("feature", "p").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = rows.join(F.broadcast(wanted), ["feature", "p"]).withColumn("stop", F.col("first") + F.sum("n").over(upto))
+    at = lambda rank: F.max(F.when((rank < F.col("stop")) & (rank >= F.col("stop") - F.col("n")), F.col("value")))
+    low, high = at(F.floor("place")), at(F.ceil("place"))
+    part = F.first(F.col("place") - F.floor("place"))
+    return ranked.groupBy("feature", "p").agg(F.when(part == 0, low).otherwise((1 - part) * low + part * high).alias("q"))
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
@@ -82,8 +90,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str], approximate: bool =
 
     The table is unpivoted to (feature, value) in one scan, and count, mean,
     deviation, min and max are one grouped aggregation.  Exact quartiles
-    interpolate linearly between neighbouring ranks found by a distributed
-    sort (see ``exact_quantiles``); ``approximate=True`` uses
+    interpolate linearly between neighbouring ranks found by selection (see
+    ``exact_quantiles``); ``approximate=True`` uses
     ``percentile_approx`` with rank error ``1 / accuracy`` instead, in one
     pass and bounded memory.
     """
@@ -105,7 +113,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str], approximate: bool =
         )
         stats = stats.drop("_q")
     else:
-        q = exact_quantiles(long, stats.select("feature", "count"), [0.25, 0.5, 0.75])
+        q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
         quartiles = q.groupBy("feature").agg(
             F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q25"),
             F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("q50"),

@@ -27,6 +27,15 @@ def test_exact_quartiles_of_a_feature_spread_over_many_tasks(spark):
         assert got[name]["count"] == len(vals)
 
 
+def test_exact_quartiles_when_the_sketch_only_comes_near(spark):
+    import numpy as np
+
+    df = spark.range(300_000).selectExpr("(id * 7919) % 300007 / 3.0 as x", "cast(id % 3 as double) as y", "cast(null as double) as z")
+    values = np.arange(300_000) * 7919 % 300_007 / 3.0
+    found = {(r["feature"], r["p"]): r["q"] for r in profiling.exact_quantiles(df, ["x", "y", "z"], [0.0, 0.25, 0.5, 0.999, 1.0], accuracy=50).collect()}
+    assert found == pytest.approx({(c, p): np.quantile(v, p) for c, v in (("x", values), ("y", np.arange(300_000) % 3.0)) for p in (0.0, 0.25, 0.5, 0.999, 1.0)})
+
+
 def test_approximate_quartiles_stay_within_the_rank_bound(spark):
     n = 20011
     df = spark.range(n).selectExpr("cast((id * 7919) % 20011 as double) as x")
