@@ -20,10 +20,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     The sort key is the text's first characters and a hash of all of it, so
     the sampled splitters that deal rows to tasks stay short however long the
     texts are; within a task the external sort places equal texts side by
-    side and neighbours are compared in full.  A text copied millions of
-    times would still fill one task, so its rows are dealt into ``spread``
-    runs by id.  Each run is then one short row, and the runs of one text are
-    joined by its SHA-256.
+    side and neighbours are compared in full, which gives each run of equal
+    texts its smallest id and its size.  A text copied millions of times would
+    still fill one task, so its rows are dealt into ``spread`` runs by id.
+    Each run is then one short row, and SHA-256 only joins the runs of a text.
 
     A NULL text counts as empty.  Rows that repeat both id and text count in
     ``group_size``, and only one of them is kept.  A NULL id sorts after all
@@ -48,12 +48,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             "run",
             F.sha2("body", 256).alias("text_sha256"),
             F.row_number().over(by_id).alias("place"),
+            F.lead("run").over(by_id).isNull().alias("last"),
+            F.first("doc_id").over(by_id).alias("first_id"),
         )
         .checkpoint()
     )
-    runs = neighbours.groupBy("text_sha256", "run").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")
-    )
+    runs = neighbours.where("last").select("text_sha256", "run", "first_id", F.col("place").alias("n"))
     same_text = Window.partitionBy("text_sha256")
     groups = runs.select(
         "text_sha256",
@@ -61,7 +61,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.min("first_id").over(same_text).alias("keep_id"),
         F.sum("n").over(same_text).alias("group_size"),
     )
-    return neighbours.join(groups, ["text_sha256", "run"]).select(
+    return neighbours.drop("first_id").join(groups, ["text_sha256", "run"]).select(
         "doc_id",
         "keep_id",
         "group_size",
