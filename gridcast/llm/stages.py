@@ -11,7 +11,7 @@ from gridcast.llm.storage import stored, table
 from gridcast.llm.tokens import default_tokenizer
 
 # The first stage numbers the rows, and the numbers are written with them: ids may repeat or be NULL.
-ROW = "row_key"
+ROW = "corpus_row_key"
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def by_id() -> Column:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the quality classifier accepts, learned from the folder's ``labels``, each with a ``row_key``."""
+    """The documents that the quality classifier accepts, learned from the folder's ``labels``, each with a row key."""
     model = quality_model(docs, table(spark, folder, "labels"))
     return quality.accepted(docs, model, KEEP_SCORE).withColumn(ROW, F.monotonically_increasing_id())
 
@@ -59,14 +59,15 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     copies = F.concat(
         F.array_repeat(F.lit(0).cast("long"), whole.cast("int")), F.when(words > 0, F.array(words)).otherwise(F.array().cast("array<bigint>"))
     )
-    spaced = F.trim(F.regexp_replace("text", exact_dedup.WHITE_SPACE, " "))
-    rows = docs.join(taken, ROW).withColumn("first_words", F.explode(copies))
-    text = F.when(F.col("first_words") == 0, F.col("text")).otherwise(F.call_function("substring_index", spaced, F.lit(" "), F.col("first_words").cast("int")))
-    return (
-        rows.withColumn("text", text)
-        .withColumn("n_chars", F.when(F.col("first_words") == 0, F.col("n_chars")).otherwise(F.length("text").cast("long")))
-        .select([c for c in docs.columns if c != ROW])
-    )
+    # Kept in one column, the documents' own columns clash with none of these.
+    documents = docs.select(F.col(ROW), F.struct(*docs.columns).alias("document"))
+    rows = documents.join(taken, ROW).withColumn("first_words", F.explode(copies))
+    whole_text = F.col("document.text")
+    spaced = F.trim(F.regexp_replace(whole_text, exact_dedup.WHITE_SPACE, " "))
+    part = F.call_function("substring_index", spaced, F.lit(" "), F.col("first_words").cast("int"))
+    is_whole = F.col("first_words") == 0
+    changed = {"text": F.when(is_whole, whole_text).otherwise(part), "n_chars": F.when(is_whole, F.col("document")["n_chars"]).otherwise(F.length(part).cast("long"))}
+    return rows.select([changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns if c != ROW])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

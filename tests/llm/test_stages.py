@@ -1,10 +1,15 @@
-"""The corpus pipeline's stages on documents whose ids repeat or are NULL."""
+"""The corpus pipeline and its stages on documents with odd ids and columns."""
 
+import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from gridcast.llm import stages
+from tests.conftest import data_dir
 
-SCHEMA = "doc_id long, text string, source string, n_chars long, row_key long"
+SCHEMA = "doc_id long, text string, source string, n_chars long, corpus_row_key long"
 
 
 def documents(spark, rows):
@@ -15,7 +20,7 @@ def documents(spark, rows):
 def test_mix_takes_every_row_by_itself(spark):
     rows = [(None, "no id"), (None, "none either"), *[(7, f"seven {n}") for n in range(20)], (8, "eight")]
     mixed = stages.mix(spark, documents(spark, rows), "")
-    assert "row_key" not in mixed.columns
+    assert stages.ROW not in mixed.columns
     # One source gives all its words once.
     assert Counter((r["doc_id"], r["text"]) for r in mixed.collect()) == Counter(rows)
 
@@ -35,5 +40,16 @@ def test_near_copies_go_row_by_row(spark):
 
 def test_packing_keeps_large_ids_beside_null(spark):
     rows = [(None, "no id"), ((1 << 60) + 1, "large"), (7, "seven"), (7, "seven")]
-    pieces = stages.pack(spark, documents(spark, rows).drop("row_key"), "").collect()
+    pieces = stages.pack(spark, documents(spark, rows).drop(stages.ROW), "").collect()
     assert Counter(p["doc_id"] for p in pieces) == Counter(i for i, _ in rows)
+
+
+def test_whole_pipeline_with_other_columns(spark, tmp_path):
+    source = data_dir("sf0.001")
+    docs = spark.read.parquet(f"{source}/documents.parquet").drop("n_chars")
+    extra = {c: F.lit(7) for c in ("size", "taken", "row_key", "first_words", "document", "score", "keys", "id")}
+    docs.withColumns(extra).write.parquet(f"{tmp_path}/documents.parquet")
+    os.symlink(f"{source}/labels.parquet", f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    plain = corpus_pipeline.run(spark, source).collect()
+    assert len(plain) > 50 and Counter((p["doc_id"], p["start"], p["ids_crc32"]) for p in pieces) == Counter((p["doc_id"], p["start"], p["ids_crc32"]) for p in plain)
