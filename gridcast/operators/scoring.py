@@ -17,7 +17,7 @@ from gridcast.football import (
     SHORT_FIELD_GOAL_PARTS,
     YARDS_ALLOWED_LADDER,
 )
-from gridcast.functions.columns import ladder, nan_to_null, sum_treating_missing_as_zero, weighted_sum
+from gridcast.functions.columns import ladder, sum_treating_missing_as_zero, weighted_sum
 from gridcast.operators.stats import nan_as_null
 from gridcast.operators.versions import latest_versions
 
@@ -107,7 +107,3 @@ def _grouped_event_points(rules: Mapping[str, float], events) -> F.Column:
         term = inner * F.lit(weight)
         total = term if total is None else total + term
     return F.lit(0.0) if total is None else total
-
-
-def nan_free(c: str) -> F.Column:
-    return nan_to_null(c)

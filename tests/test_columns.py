@@ -15,14 +15,11 @@ def _stats_row(**values):
 
 
 def test_sample_players_score_full_ppr(spark):
-    rows = [
-        dict(player_id="1", **_stats_row(rush_yds=80.0, rush_td=1.0, receptions=3.0, rec_yds=20.0)),
-        dict(player_id="2", **_stats_row(receptions=6.0, rec_yds=95.0, rec_td=1.0)),
-    ]
-    df = spark.createDataFrame(rows)
+    thrower = _stats_row(pass_yds=250.0, pass_td=2.0, pass_int=1.0, rush_yds=-10.0, fumbles_lost=1.0, two_pt_conversions=1.0)
+    returner = _stats_row(receptions=4.0, rec_yds=37.0, special_teams_td=1.0)
+    df = spark.createDataFrame([dict(player_id="thrower", **thrower), dict(player_id="returner", **returner)])
     got = {r["player_id"]: r["fantasy_points"] for r in fantasy_points(df).collect()}
-    assert got["1"] == pytest.approx(19.0)
-    assert got["2"] == pytest.approx(21.5)
+    assert got == pytest.approx({"thrower": 15.0, "returner": 13.7})
 
 
 def test_one_missing_stat_makes_the_score_missing_and_empty_rules_score_zero(spark):
