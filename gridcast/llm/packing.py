@@ -1,10 +1,10 @@
 """Mixture-controlled packing of documents into training sequences.
 
 Sources are queues of documents served by deficit round-robin: on each turn a
-source earns credit in proportion to its share of all tokens and sends tokens
-while the credit lasts; what is left over is carried to its next turn, into
-the next sequence, and from one span of sequences to the next.  So every
-stretch of the output holds the sources in their target proportions.
+source earns its part of one sequence and sends the whole tokens it has
+earned; what is left over is carried to its next turn, into the next
+sequence, and from one span of sequences to the next.  So every full sequence
+holds the sources in their target proportions.
 """
 
 from __future__ import annotations
@@ -16,39 +16,34 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.positions import bucket_of, bucket_offsets, with_offsets
 from gridcast.llm.storage import stored
 from gridcast.llm.tokens import encoder
 
 END_OF_TEXT = 1
 SPAN_TOKENS = 1 << 20
-# A source waits for its next turn rather than send a shorter piece of a longer document.
-PIECE_TOKENS = 256
-# Parts of a source whose places are known exactly; within one, a document's place is estimated.
-BUCKETS = 128
+# A rare source waits for its next turn rather than send a shorter piece of a longer document.
+PIECE_TOKENS = 16
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
 )
 
 
-def pack_span(queues: dict, shares: dict, credits: dict, window: int, piece_tokens: int = PIECE_TOKENS) -> Iterator[tuple]:
+def pack_span(queues: dict, earned: dict, credits: dict, window: int, piece_tokens: int = PIECE_TOKENS) -> Iterator[tuple]:
     """Serve ``queues`` (source: deque of (document, tokens)) until all are empty.
 
+    On each turn a source earns ``earned`` tokens on top of its ``credits``.
     Yields ``(source, document, start, length, sequence, offset)``.  Every
     sequence but the last holds ``window`` tokens.
     """
-    credits = {s: float(credits.get(s, 0.0)) for s in queues}
-    earned = {s: max(shares[s] * window, 1e-3) for s in queues}
+    credits = dict(credits)
     starts = dict.fromkeys(queues, 0)
     active = deque(queues)
     sequence = offset = 0
-    if sum(earned.values()) < window:  # rare sources alone: keep their proportions, not their pace
-        scale = window / sum(earned.values())
-        earned = {s: e * scale for s, e in earned.items()}
     while active:
         source = active.popleft()
         queue = queues[source]
@@ -94,83 +89,114 @@ def pack(
     only the last of each span of about ``span_tokens`` may hold fewer and is
     padded.
 
-    Each source's documents are put in the order of a hash and dealt to the
-    spans by their place in the source, so every span gets its part of every
-    source, however large.  A span is packed by one task.  A source that
-    earlier spans served too little starts with that credit.  Rows that
-    repeat an id are packed separately; a NULL source is a source.
+    The documents of a source form one line of tokens.  Every line is cut
+    into as many equal parts as there are spans, through documents where
+    need be, so every span gets exactly its part of every source; the
+    fraction of a token that a cut leaves over is the source's first credit.
+    A span is packed by one task.  Rows that repeat an id are packed
+    separately; a NULL source is a source.
     """
     end = END_OF_TEXT.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
+        part_id = TaskContext.get().partitionId()
+        sent: dict = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [words.encode(text.as_py()) + end for text in part.column(2)]
-                short = [np.frombuffer(i, dtype="<u4") for i in ids]
-                packed = [i.astype("<u2").tobytes() if i.max() < 1 << 16 else i.tobytes() for i in short]
+                ids = [np.frombuffer(words.encode(text.as_py()) + end, dtype="<u4") for text in part.column(2)]
+                before = []
+                for source, own in zip(part.column(1).to_pylist(), ids):
+                    before.append(sent.get(source, 0))
+                    sent[source] = before[-1] + len(own)
+                packed = [i.astype("<u2").tobytes() if i.max() < 1 << 16 else i.tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([len(i) for i in short], pa.int64()), pa.array(packed, pa.binary())],
-                    names=["doc_id", "source", "n_tokens", "ids"],
+                    [
+                        part.column(0),
+                        part.column(1),
+                        pa.array([part_id] * len(ids), pa.int32()),
+                        pa.array(before, pa.int64()),
+                        pa.array([len(i) for i in ids], pa.int64()),
+                        pa.array(packed, pa.binary()),
+                    ],
+                    names=["doc_id", "source", "part", "before", "n_tokens", "ids"],
                 )
 
     encoded = stored(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
-        .mapInArrow(encode, "doc_id long, source string, n_tokens long, ids binary")
-        .withColumn("bucket", bucket_of("doc_id", seed, BUCKETS)),
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text")).mapInArrow(
+            encode, "doc_id long, source string, part int, before long, n_tokens long, ids binary"
+        ),
         "packing_tokens",
     )
-    offsets = stored(bucket_offsets(encoded, "source", "n_tokens"), "packing_offsets")
-    total = offsets.agg(F.sum("bucket_size")).first()[0] or 1
-    spans = -(-total // span_tokens)
-    # Within its bucket a document's place follows a second hash.
-    within = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    place = (F.col("offset") + within * F.col("bucket_size")) / F.col("total")
-    # pandas turns whole numbers beside NULL into fractions, which do not hold large ids: NULL is a column of its own.
-    placed = with_offsets(encoded, offsets, "source").select(
-        F.least(F.floor(place * spans), F.lit(spans - 1)).cast("long").alias("span"),
-        place.alias("place"),
-        "source",
-        F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
-        F.col("doc_id").isNull().alias("unnamed"),
-        "n_tokens",
-        "ids",
-        "total",
+    # The parts of a line stand in the order of a hash, so that neighbouring input files do not meet.
+    line = Window.partitionBy("of_source")
+    earlier = line.orderBy(F.xxhash64("of_part", F.lit(seed)), "of_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored(
+        encoded.groupBy(F.col("source").alias("of_source"), F.col("part").alias("of_part"))
+        .agg(F.sum("n_tokens").alias("tokens"))
+        .select("*", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("part_start"), F.sum("tokens").over(line).alias("line")),
+        "packing_parts",
     )
-    served = placed.groupBy("span", "source").agg(F.sum("n_tokens").alias("tokens"), F.first("total").alias("total"))
-    sums = served.groupBy("span").agg(F.sum("tokens").alias("span_tokens"))
-    earlier = Window.partitionBy("source").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    share = F.col("total") / total
-    credits = (
-        served.join(sums, "span")
-        .withColumn("credit", F.coalesce(F.sum(share * F.col("span_tokens") - F.col("tokens")).over(earlier), F.lit(0.0)))
-        .select(F.col("span").alias("of_span"), F.col("source").alias("of_source"), share.alias("share"), "credit")
+    total = parts.agg(F.sum("tokens")).first()[0] or 1
+    spans = -(-total // span_tokens)
+
+    # Span k of a line starts at the token floor(k * line / spans); decimals hold the products.
+    wide = lambda c: c.cast("decimal(19,0)")
+    many = F.lit(spans).cast("decimal(12,0)")
+    whole = lambda a, b: F.floor(F.call_function("div", a, b)).cast("long")
+    span_of = lambda token: whole(wide(token + 1) * many - 1, wide(F.col("line")))
+    span_start = lambda span: whole(span.cast("decimal(12,0)") * wide(F.col("line")), many)
+    first = F.col("part_start") + F.col("before")
+    placed = (
+        encoded.join(parts, encoded["source"].eqNullSafe(parts["of_source"]) & (encoded["part"] == parts["of_part"]))
+        .withColumn("first", first)
+        .withColumn("span", F.explode(F.sequence(span_of(F.col("first")), span_of(F.col("first") + F.col("n_tokens") - 1))))
+        .withColumn("cut", F.greatest(span_start(F.col("span")) - F.col("first"), F.lit(0)))
+        .withColumn("size", F.least(span_start(F.col("span") + 1) - F.col("first"), F.col("n_tokens")) - F.col("cut"))
+        .withColumn("width", F.when(F.octet_length("ids") == 2 * F.col("n_tokens"), 2).otherwise(4))
+        # pandas turns whole numbers beside NULL into fractions, which do not hold large ids: NULL is a column of its own.
+        .select(
+            "span",
+            "line",
+            "first",
+            "source",
+            F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+            F.col("doc_id").isNull().alias("unnamed"),
+            "n_tokens",
+            "cut",
+            "size",
+            "width",
+            F.substring("ids", (F.col("cut") * F.col("width") + 1).cast("int"), (F.col("size") * F.col("width")).cast("int")).alias("ids"),
+        )
     )
 
-    def pack_one(key: tuple, rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["place", "doc_id", "n_tokens"], kind="stable")
+    def pack_one(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["first"], kind="stable")
         names = [None if pd.isna(s) else s for s in rows["source"]]
-        sizes, data = rows["n_tokens"].tolist(), rows["ids"].tolist()
+        data, widths = rows["ids"].tolist(), rows["width"].tolist()
         queues: dict = {}
-        for row, (source, size) in enumerate(zip(names, sizes)):
+        held: dict = {}
+        for row, (source, size) in enumerate(zip(names, rows["size"].tolist())):
             queues.setdefault(source, deque()).append((row, size))
-        known = [None if pd.isna(s) else s for s in state["of_source"]]
-        shares, credit = dict(zip(known, state["share"])), dict(zip(known, state["credit"]))
-        pieces = list(pack_span(queues, shares, credit, window))
-        wide = lambda row: memoryview(np.frombuffer(data[row], dtype="<u2" if len(data[row]) == 2 * sizes[row] else "<u4").astype("<u4").tobytes())
-        crcs, last, ids = [], {}, None
+            held[source] = held.get(source, 0) + size
+        queues = {s: queues[s] for s in sorted(queues, key=lambda s: (s is None, s or ""))}
+        everything = sum(held.values())
+        earned = {s: n * window / everything for s, n in held.items()}
+        credits = {s: int(key[0]) * n % spans / spans for s, n in zip(names, rows["line"].tolist())}
+        pieces = list(pack_span(queues, earned, credits, window))
+        crcs, last = [], {}
         for source, row, start, length, _, _ in pieces:
-            held, ids = last.get(source, (None, None))
-            if held != row:
-                ids = wide(row)
+            known, ids = last.get(source, (None, None))
+            if known != row:
+                ids = memoryview(np.frombuffer(data[row], dtype=f"<u{widths[row]}").astype("<u4").tobytes())
                 last[source] = (row, ids)
             crcs.append(crc32(ids[4 * start : 4 * (start + length)]))
         _, row, start, length, sequence, offset = (np.array(c, dtype=object if i == 0 else np.int64) for i, c in enumerate(zip(*pieces)))
         return pd.DataFrame(
             {
                 "doc_id": pd.arrays.IntegerArray(rows["doc_id"].to_numpy()[row], rows["unnamed"].to_numpy()[row]),
-                "start": start,
+                "start": rows["cut"].to_numpy()[row] + start,
                 "length": length,
                 "ids_crc32": crcs,
                 "doc_tokens": rows["n_tokens"].to_numpy()[row],
@@ -180,4 +206,4 @@ def pack(
             }
         )
 
-    return placed.drop("total").groupBy("span").cogroup(credits.groupBy("of_span")).applyInPandas(pack_one, PIECES)
+    return placed.groupBy("span").applyInPandas(pack_one, PIECES)
