@@ -16,10 +16,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.blocks import compare_within
+from gridcast.llm.blocks import connect_within
 from gridcast.llm.components import connected_components, local_roots
 from gridcast.llm.hashing import U64, grouped, mix, word_hashes
 from gridcast.llm.storage import Steps
@@ -195,24 +195,11 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     # Keys take more room than the texts, so they go straight into the shuffle.
     parts = texts.where("id IS NOT NULL").join(copies, "id", "left_anti").mapInPandas(keys_of, "id long, key long")
 
-    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Members of every part that several documents share, named by a hash of the members."""
-        held = None
-        for batch in batches:
-            keys, ids = batch["key"].to_numpy(), batch["id"].to_numpy()
-            if held is not None:
-                keys, ids = np.concatenate([held[0], keys]), np.concatenate([held[1], ids])
-            if not len(keys):
-                continue
-            cut = int(np.searchsorted(keys, keys[-1]))
-            held = keys[cut:], ids[cut:]
-            yield _groups(keys[:cut], ids[:cut])
-        if held is not None:
-            yield _groups(*held)
-
-    groups = steps.write(
-        parts.repartition("key").sortWithinPartitions("key", "id").mapInPandas(shared, "members long, id long").distinct(), "shared_parts"
-    )
+    # Parts with the same members are compared once: a group is named by its members.
+    same = Window.partitionBy("key")
+    low, high = F.min("id").over(same), F.max("id").over(same)
+    members = parts.select("id", low.alias("low"), high.alias("high"), F.bit_xor(F.xxhash64("id")).over(same).alias("all"))
+    groups = steps.write(members.where("low < high").select(F.xxhash64("all", "low", "high").alias("members"), "id").distinct(), "shared_parts")
     short = sketched.select(F.col("id").alias("s_id"), "n", "sketch").where("n > 0").dropDuplicates(["s_id"])
     near = steps.write(groups.join(short, F.col("id") == F.col("s_id")).drop("s_id"), "shared_sketches")
 
@@ -223,7 +210,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
         return _forest(rows["id"].to_numpy(), a, b)
 
     families = steps.write(
-        connected_components(compare_within(near, "members", likely, "id long, root long")).select(F.col("node").alias("f_id"), F.col("component").alias("family")),
+        connected_components(connect_within(near, "members", likely)).select(F.col("node").alias("f_id"), F.col("component").alias("family")),
         "likely_families",
     )
     steps.remove("shared_sketches")
@@ -238,7 +225,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
     # Texts compress in the shuffle and hashes do not, so sets are built where they are compared.
     in_families = texts.join(families, F.col("id") == F.col("f_id")).dropDuplicates(["id"]).select("family", "id", "text")
-    links = compare_within(in_families, "family", linked, "id long, root long", keys=families)
+    links = connect_within(in_families, "family", linked, keys=families.select("family", F.col("f_id").alias("id")))
     labels = steps.write(connected_components(links), "document_components")
     known = classes.join(labels, F.col("first_id") == F.col("node"), "left").select("content", F.coalesce("component", "first_id").alias("component"))
     return sketched.select("id", "n", "content").join(known, "content", "left").select(
@@ -246,16 +233,6 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     )
 
 
-def _groups(keys: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
-    starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)) if len(keys) else np.zeros(0, dtype=np.int64)
-    sizes = np.diff(starts, append=len(keys))
-    if not (sizes > 1).any():
-        return pd.DataFrame({"members": np.zeros(0, np.int64), "id": np.zeros(0, np.int64)})
-    names = np.repeat(np.add.reduceat(mix(ids.view(U64) + U64(1)), starts), sizes)
-    several = np.repeat(sizes > 1, sizes)
-    return pd.DataFrame({"members": mix(names)[several].view(np.int64), "id": ids[several]}).drop_duplicates()
-
-
 def _forest(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame | None:
     """A link to its root for each node that the pairs ``a``, ``b`` tie to another."""
     roots = local_roots(a, b, len(ids))
