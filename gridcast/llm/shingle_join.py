@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.blocks import connect_within
 from gridcast.llm.components import connected_components, local_roots
 from gridcast.llm.hashing import U64, grouped, mix, word_hashes
-from gridcast.llm.storage import Steps
+from gridcast.llm.storage import Steps, stored
 
 SKETCH_BITS = 2048
 # Long sets fill a short sketch; this one still tells them apart before they are compared in full.
@@ -159,8 +159,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     bring documents together, and whole sets decide.  Documents with equal
     sets are one from the start, so a group of copies costs one comparison.
 
-    A text without words, or NULL, links with nothing.  Rows that repeat an
-    id are joined under it.
+    A text without words, or NULL, links with nothing.  Rows without an id,
+    and rows that repeat one with another text, link like all others.
     """
     bands = size_bands(percent, 1 << 40)
 
@@ -172,6 +172,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                 yield pd.DataFrame(
                     {
                         "id": part["id"],
+                        "named": part["named"],
                         "n": [len(s) for s in sets],
                         "content": [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                         "sketch": [parity_sketch(s) if len(s) else None for s in sets],
@@ -186,14 +187,23 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                 yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), [len(k) for k in keys]), "key": np.concatenate(keys).view(np.int64)})
 
     steps = Steps(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = steps.write(texts.mapInPandas(sketch, "id long, n long, content binary, sketch binary"), "shingle_sketches")
-    classes = steps.write(sketched.where("n > 0").groupBy("content").agg(F.min("id").alias("first_id")), "shingle_classes")
+    texts = _with_row_ids(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
+    # pandas turns whole numbers beside NULL into fractions, which do not hold large ids, so ids travel as text.
+    sketched = steps.write(
+        texts.select("id", F.col("doc_id").cast("string").alias("named"), "text")
+        .mapInPandas(sketch, "id long, named string, n long, content binary, sketch binary")
+        .withColumn("doc_id", F.col("named").cast("long"))
+        .drop("named"),
+        "shingle_sketches",
+    )
+    classes = steps.write(
+        sketched.where("n > 0").groupBy("content").agg(F.min("id").alias("first_id"), F.min("doc_id").alias("low_id")), "shingle_classes"
+    )
     copies = steps.write(
         sketched.select("id", "content").join(classes, "content").where("id <> first_id").select("id").distinct(), "shingle_copies"
     )
     # Keys take more room than the texts, so they go straight into the shuffle.
-    parts = texts.where("id IS NOT NULL").join(copies, "id", "left_anti").mapInPandas(keys_of, "id long, key long")
+    parts = texts.select("id", "text").join(copies, "id", "left_anti").mapInPandas(keys_of, "id long, key long")
 
     # Parts with the same members are compared once: a group is named by its members.
     same = Window.partitionBy("key")
@@ -227,12 +237,25 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     in_families = texts.join(families, F.col("id") == F.col("f_id")).dropDuplicates(["id"]).select("family", "id", "text")
     links = connect_within(in_families, "family", linked, keys=families.select("family", F.col("f_id").alias("id")))
     labels = steps.write(connected_components(links), "document_components")
-    known = classes.join(labels, F.col("first_id") == F.col("node"), "left").select("content", F.coalesce("component", "first_id").alias("component"))
-    return sketched.select("id", "n", "content").join(known, "content", "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+    known = classes.join(labels, F.col("first_id") == F.col("node"), "left").select("content", "low_id", F.coalesce("component", "first_id").alias("component"))
+    lowest = known.groupBy("component").agg(F.min("low_id").alias("component_id"))
+    return sketched.join(known.join(lowest, "component").select("content", "component_id"), "content", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def _with_row_ids(texts: DataFrame) -> DataFrame:
+    """``texts`` with an ``id`` that tells rows with different texts apart.
+
+    It is the ``doc_id`` where that is unique, and a hash of id and text where it repeats or is NULL.
+    """
+    repeated = stored(texts.groupBy(F.col("doc_id").alias("again")).count().where("count > 1 OR again IS NULL").select("again", F.lit(True).alias("repeats")), "repeated_ids")
+    if repeated.isEmpty():
+        return texts.withColumn("id", F.col("doc_id"))
+    own = F.when(F.col("repeats"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    return texts.join(repeated, F.col("doc_id").eqNullSafe(F.col("again")), "left").select("doc_id", "text", own.alias("id"))
+
+
 def _forest(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame | None:
     """A link to its root for each node that the pairs ``a``, ``b`` tie to another."""
     roots = local_roots(a, b, len(ids))

@@ -62,10 +62,10 @@ def link_vectors(
     units = stored(
         vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
         .mapInPandas(read, "id long, unit binary")
-        .withColumn("content", F.md5("unit")),
+        .select(F.monotonically_increasing_id().alias("row"), "id", "unit", F.md5("unit").alias("content")),
         "unit_vectors",
     )
-    classes = stored(units.where("unit IS NOT NULL").groupBy("content").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "vector_classes")
+    classes = stored(units.where("unit IS NOT NULL").groupBy("content").agg(F.min("row").alias("first_row"), F.min("id").alias("low_id"), F.count(F.lit(1)).alias("copies")), "vector_classes")
     bits, tables = hash_plan(classes.count(), min_cosine, recall)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,9 +81,8 @@ def link_vectors(
             yield batch.assign(codes=codes)
 
     chosen = (
-        units.join(classes.withColumnRenamed("content", "c"), (F.col("id") == F.col("first_id")) & (F.col("content") == F.col("c")))
-        .select("id", "copies", "unit")
-        .dropDuplicates(["id"])
+        units.join(classes, F.col("row") == F.col("first_row"))
+        .select(F.col("row").alias("id"), "copies", "unit")
         .mapInPandas(encode, "id long, copies long, unit binary, codes array<long>")
     )
     coded = stored(chosen, "vector_codes")
@@ -111,15 +110,13 @@ def link_vectors(
     found = stored(compare_within(bucket(coded), "bucket", compare, "id long, links long, root long"), "vector_links")
     labels = connected_components(found.select("id", "root"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = (
-        classes.join(links.withColumnRenamed("id", "l"), F.col("first_id") == F.col("l"), "left")
-        .join(labels, F.col("first_id") == F.col("node"), "left")
-        .select(
-            "content",
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "first_id").alias("component_id"),
-        )
+    joined = (
+        classes.join(links.withColumnRenamed("id", "l"), F.col("first_row") == F.col("l"), "left")
+        .join(labels, F.col("first_row") == F.col("node"), "left")
+        .select("content", "low_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "first_row").alias("component"))
     )
+    lowest = joined.groupBy("component").agg(F.min("low_id").alias("component_id"))
+    known = joined.join(lowest, "component").select("content", "n_links", "component_id")
     return units.join(known, "content", "left").select(
         F.col("id").alias("vec_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
