@@ -177,6 +177,12 @@ FEATURE_SETS = {
     "all_and_matchup": FEATURE_COLUMNS + MATCHUP_FEATURES,
 }
 
+# Drafts: points per reception of each scoring format, and the starting places of a league.
+RECEPTION_POINTS = {"ppr": 1.0, "half_ppr": 0.5, "standard": 0.0}
+STARTING_PLACES = {"QB": 12, "RB": 24, "WR": 24, "TE": 12, "K": 12}
+FLEX_POSITIONS = ["RB", "WR", "TE"]
+FLEX_PLACES = 12
+
 # Default season split for hold-out evaluation.
 TRAIN_SEASONS = (2019, 2020, 2021, 2022)
 VALIDATION_SEASON = 2023

@@ -74,6 +74,15 @@ def rank_draft_value(players: DataFrame, totals: DataFrame, kicks: DataFrame, dr
     )
 
 
+def with_league(spark: SparkSession, feed_dir: str, players: DataFrame) -> DataFrame:
+    """``players`` with the league of the roster row that was kept for each."""
+    listed = roster.first_per_key(
+        roster.drop_null_keys(feed(spark, feed_dir, "roster_feed")), ["gsis_id", "season"], "source_order",
+        ["team", "position", "full_name", "league"],
+    ).select(F.col("gsis_id").alias("player_id"), F.col("season").cast("bigint").alias("season"), "league")
+    return players.join(listed, ["player_id", "season"], "left")
+
+
 def draft_value_report(spark: SparkSession, feed_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """How far each player finished above or below the rank at which the player was drafted.
 
@@ -81,16 +90,10 @@ def draft_value_report(spark: SparkSession, feed_dir: str, workspace: Workspace
     """
     ws = workspace_for(spark, feed_dir, workspace)
     players = ingest_players(spark, feed_dir, ws)
-    listed = roster.first_per_key(
-        roster.drop_null_keys(feed(spark, feed_dir, "roster_feed")), ["gsis_id", "season"], "source_order",
-        ["team", "position", "full_name", "league"],
-    ).select(F.col("gsis_id").alias("player_id"), F.col("season").cast("bigint").alias("season"), "league")
     totals = features.season_totals(player_week_from(ws, ingest_weekly_stats(spark, feed_dir, ws), players))
     draft = build_draft_adp(spark, feed_dir, ws)
     ws.write(draft.join(players, ["player_id", "season"], "left_anti"), "drafted_unknown_players")
-    return rank_draft_value(
-        players.join(listed, ["player_id", "season"], "left"), totals, kicker_points(spark, feed_dir, ws), draft
-    )
+    return rank_draft_value(with_league(spark, feed_dir, players), totals, kicker_points(spark, feed_dir, ws), draft)
 
 
 def all_scores(player_week: DataFrame, kicks: DataFrame, defenses: DataFrame) -> DataFrame:
