@@ -194,3 +194,6 @@ LEARNING_RATE = 0.05
 SEED = 42
 PATIENCE = 50
 LEARNING_CURVE_ROUNDS = 300
+
+# Settings to choose from when tuning: tree depth, learning rate and rounds.
+TUNING_SETTINGS = {"shallow": (3, 0.1, 50), "medium": (5, 0.1, 50), "slow": (5, 0.05, 50)}

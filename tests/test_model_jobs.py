@@ -100,3 +100,20 @@ def test_feature_sets_share_rows_and_the_trained_model(spark, shared):
     assert (found["all"]["rounds"], found["all"]["validation_mae"]) == (summary["rounds"], pytest.approx(summary["validation_mae"]))
     with pytest.raises(ContractError, match="height"):
         boosting.compare_feature_sets(spark, folder, _ws(spark, shared), {"none": ["height"]})
+
+
+def test_tuning_measures_only_the_best_setting_on_the_test_season(spark, shared):
+    folder = data_dir("sf0.001")
+    settings = {"poor": (1, 0.01, 1), "good": (3, 0.3, 4), "same": (3, 0.3, 4)}
+    ws = Workspace(spark, f"{shared}/tuning", new_run_id())
+    found = {r["setting"]: r for r in boosting.tune_projection_model(spark, folder, ws, settings).collect()}
+    scored = holdout.modelling_rows(ws.read_run("features")).where("fantasy_points IS NOT NULL")
+    rows = {r["season"]: r["count"] for r in scored.groupBy("season").count().collect()}
+    assert {r["validation_rows"] for r in found.values()} == {rows[2022] + rows[2023]}
+    assert found["poor"]["validation_mae"] > found["good"]["validation_mae"] == found["same"]["validation_mae"]
+    assert [name for name, r in found.items() if r["chosen"]] == ["good"]
+    assert {name: r["test_rows"] for name, r in found.items()} == {"poor": None, "good": rows[2024], "same": None}
+    assert found["good"]["test_mae"] > 0 and found["poor"]["test_mae"] is None
+    assert ws.read_run("tuned_model").first()["setting"] == "good"
+    with pytest.raises(ContractError, match="1999"):
+        boosting.tune_projection_model(spark, folder, Workspace(spark, f"{shared}/tuning", new_run_id()), settings, [1999])
