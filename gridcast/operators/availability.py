@@ -17,32 +17,33 @@ def availability(rows: DataFrame, players: DataFrame, appearances: DataFrame, te
     earlier weeks count.  ``prior_season_missed`` is NULL for players who were
     on no team in the season before.
 
-    Windows hold the weeks of one player's season.
+    All marks of a player are brought together once; windows hold the weeks
+    of one player.
     """
     games = players.select(*SEASON_KEY, "team").join(team_weeks.select("season", "team", "week").distinct(), ["season", "team"])
-    marks = lambda df, mark: df.select(*SEASON_KEY, "week", *[F.lit(m == mark).alias(m) for m in ("game", "played", "asked")])
+    kinds = ("game", "played", "asked", "listed")
+    marks = lambda df, mark, week=F.col("week"): df.select(*SEASON_KEY, week.alias("week"), *[F.lit(m == mark).alias(m) for m in kinds])
     weeks = (
         marks(games, "game").union(marks(appearances, "played")).union(marks(rows, "asked"))
+        .union(marks(players, "listed", F.lit(None).cast("bigint")))
+        .repartition("player_id")
         .groupBy(*SEASON_KEY, "week")
-        .agg(*[F.max(m).alias(m) for m in ("game", "played", "asked")])
+        .agg(*[F.max(m).alias(m) for m in kinds])
         .withColumn("missed", (F.col("game") & ~F.col("played")).cast("bigint"))
     )
     by_week = Window.partitionBy(*SEASON_KEY).orderBy("week")
     earlier = by_week.rowsBetween(Window.unboundedPreceding, -1)
+    season_before = Window.partitionBy("player_id").orderBy("season").rangeBetween(-1, -1)
     before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("bigint")
-    counted = (
+    return (
         weeks.withColumn("so_far", F.sum("missed").over(by_week.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("at_last_played", F.coalesce(F.max(F.when(F.col("played"), F.col("so_far"))).over(earlier), F.lit(0)))
         .select(
             *SEASON_KEY, "week", "asked",
             before(F.col("game").cast("bigint")).alias("team_games"), before("missed").alias("games_missed"),
             (before("missed") - F.col("at_last_played")).alias("missed_in_a_row"),
+            F.when(F.max("listed").over(season_before), F.sum("missed").over(season_before)).alias("prior_season_missed"),
         )
         .where("asked")
         .drop("asked")
     )
-    totals = weeks.groupBy(*SEASON_KEY).agg(F.sum("missed").alias("_missed"))
-    prior = players.select(*SEASON_KEY).join(totals, SEASON_KEY, "left").select(
-        "player_id", (F.col("season") + 1).alias("season"), F.coalesce("_missed", F.lit(0)).alias("prior_season_missed")
-    )
-    return counted.join(prior, SEASON_KEY, "left")

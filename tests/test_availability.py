@@ -13,3 +13,11 @@ def test_missed_games_count_up_to_the_week_before(spark):
         ("a", 2024, 1): (0, 0, 0, 4), ("a", 2024, 2): (1, 0, 0, 4), ("a", 2024, 5): (4, 2, 2, 4),
         ("a", 2023, 3): (2, 2, 2, None), ("b", 2024, 4): (3, 3, 3, None),
     }
+
+
+def test_marks_of_a_player_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("a", 2020, 2)], "player_id string, season bigint, week bigint")
+    players = spark.createDataFrame([("a", 2020, "X")], "player_id string, season bigint, team string")
+    team_weeks = spark.createDataFrame([(2020, 1, "X")], "season bigint, week bigint, team string")
+    plan = availability(rows, players, rows, team_weeks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(player_id") == 1
