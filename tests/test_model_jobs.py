@@ -1,5 +1,7 @@
 """Properties of the boosted-tree jobs on the small tables (their values are learned, not fixed)."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,16 @@ def test_tuning_measures_only_the_best_setting_on_the_test_season(spark, shared)
     assert ws.read_run("tuned_model").first()["setting"] == "good"
     with pytest.raises(ContractError, match="1999"):
         boosting.tune_projection_model(spark, folder, Workspace(spark, f"{shared}/tuning", new_run_id()), settings, [1999])
+
+
+def test_feature_sets_are_fitted_side_by_side(spark, shared, monkeypatch):
+    both, fit = Barrier(2), boosting.model.fit_early_stopped
+
+    def fit_when_both_are_there(*args, **named):
+        both.wait(timeout=60)
+        return fit(*args, max_rounds=2, **named)
+
+    monkeypatch.setattr(boosting.model, "fit_early_stopped", fit_when_both_are_there)
+    sets = {"form": ["trailing_3g_avg"], "position": ["position"]}
+    found = boosting.compare_feature_sets(spark, data_dir("sf0.001"), _ws(spark, shared), sets).collect()
+    assert {r["feature_set"] for r in found} == set(sets)
